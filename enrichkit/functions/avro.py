@@ -121,21 +121,40 @@ def _group_slot(schemas: dict[int, RecordSchema], k: int) -> list[tuple[list[int
     return [(ids, t) for t, ids in groups.items()]
 
 
+def _window_number(value: Column, start: Column, n_bytes: int) -> Column:
+    """``n_bytes`` bytes from 1-based ``start`` as one big-endian number.
+
+    Bytes past the end of the value read as zero, so the number always has
+    the same layout; callers check positions against the value's length.
+    """
+    return F.conv(F.rpad(F.hex(value.substr(start, F.lit(n_bytes))), 2 * n_bytes, "0"), 16, 10).cast("bigint")
+
+
+def _window_byte(n1: Column, n2: Column | None, index: int) -> Column:
+    """Byte ``index`` (0-based) of a twelve-byte window held as two six-byte numbers."""
+    if index < 6:
+        return F.shiftright(n1, 8 * (5 - index)).bitwiseAND(0xFF)
+    return F.shiftright(n2, 8 * (11 - index)).bitwiseAND(0xFF)
+
+
 def decode_body_slots(
     df: DataFrame, value: str, sid_col: str, schemas: dict[int, RecordSchema], prefix: str = "_av"
 ) -> DataFrame:
     """Decode the bodies of framed values into one column per field slot.
 
     Adds ``{prefix}_ok`` (the body decoded), and for each slot *k*
-    ``{prefix}_s{k}`` (string or bytes value, as bytes), ``{prefix}_n{k}`` (int, long
-    or boolean value as bigint) and ``{prefix}_z{k}`` (the null branch was
-    taken).  Rows whose schema id is not in ``schemas`` get a null ``_ok``.
-
-    Each slot is read in six small projections (window bytes, union branch,
-    varint length, varint chunks, varint value, field value), so that every
-    intermediate is a column and no expression is copied into its users.
-    Union branches must use the canonical one-byte encoding (00 or 02), as
-    every Avro writer produces; any other byte is an out-of-range branch.
+    ``{prefix}_s{k}`` (string or bytes value, as bytes), ``{prefix}_n{k}``
+    (int, long or boolean value as bigint) and ``{prefix}_z{k}`` (the null
+    branch was taken).  Rows whose schema id is not in ``schemas`` get a null
+    ``_ok``.
+
+    Each slot takes three projections.  The first reads the bytes a field
+    header can span (union branch plus varint) as one or two numbers with a
+    single ``conv``; the second derives the branch, the varint's length and
+    its value from those numbers with bit arithmetic, allocating nothing; the
+    third slices the string body and moves the position on.  Union branches
+    must use the canonical one-byte encoding (00 or 02), as every Avro writer
+    produces; any other byte is an out-of-range branch.
     """
     all_ids = sorted(schemas)
     v = F.col(value)
@@ -153,63 +172,64 @@ def decode_body_slots(
         }
     )
     n_slots = max((len(s.fields) for s in schemas.values()), default=0)
-    high = _bin(b"\x80")
     for k in range(n_slots):
         groups = _group_slot(schemas, k)
         present = [i for ids, _ in groups for i in ids]
         in_slot = sid.isin(present) if len(present) < len(all_ids) else F.lit(True)
-        union = _case_by_id(sid, [(ids, F.lit(t.null_index)) for ids, t in groups], all_ids)
-        kind = _case_by_id(sid, [(ids, F.lit(_KIND_CODES[t.kind])) for ids, t in groups], all_ids)
         kinds = {t.kind for _, t in groups}
+        unions = {t.null_index >= 0 for _, t in groups}
         max_bytes = _MAX_VARINT if "long" in kinds else 5
-        # 1. the bytes this slot can touch before a string body, zero-padded
-        # to a fixed width so that varint chunks always have five bytes
-        width = max_bytes + 2
-        df = df.withColumns(
-            {
-                f"{prefix}_w": F.when(
-                    ok & in_slot, F.concat(v.substr(pos, F.lit(width)), _bin(bytes(width))).substr(1, width)
-                ),
-                f"{prefix}_u": union,
-                f"{prefix}_kd": kind,
-            }
-        )
-        w, u, kd = c("w"), c("u"), c("kd")
-        b0 = w.substr(1, 1)
-        # 2. the union branch
+        live = ok & in_slot
+        # 1. the header bytes: union branch and varint, as big-endian numbers
+        cols = {
+            f"{prefix}_h1": F.when(live, _window_number(v, pos, 6)),
+            f"{prefix}_u": _case_by_id(sid, [(ids, F.lit(t.null_index)) for ids, t in groups], all_ids),
+            f"{prefix}_kd": _case_by_id(sid, [(ids, F.lit(_KIND_CODES[t.kind])) for ids, t in groups], all_ids),
+        }
+        if max_bytes > 5:
+            cols[f"{prefix}_h2"] = F.when(live, _window_number(v, pos + 6, 6))
+        df = df.withColumns(cols)
+        h1 = c("h1")
+        h2 = c("h2") if max_bytes > 5 else None
+        u, kd = c("u"), c("kd")
+        b0 = _window_byte(h1, h2, 0)
+
+        def varint_parts(shift: int) -> tuple[Column, Column]:
+            # length and raw value of a varint starting at window byte ``shift``
+            vn = None
+            for i in range(max_bytes):
+                stop = _window_byte(h1, h2, shift + i) < 0x80
+                vn = F.when(stop, F.lit(i + 1)) if vn is None else vn.when(stop, F.lit(i + 1))
+            vn = vn.otherwise(F.lit(max_bytes + 1))
+            raw = None
+            for j in range(max_bytes):
+                part = F.shiftleft(_window_byte(h1, h2, shift + j).bitwiseAND(0x7F), 7 * j)
+                part = part if j == 0 else F.when(vn > j, part).otherwise(F.lit(0).cast("bigint"))
+                raw = part if raw is None else raw.bitwiseOR(part)
+            return vn, raw
+
+        if unions == {True}:
+            vn, raw = varint_parts(1)
+        elif unions == {False}:
+            vn, raw = varint_parts(0)
+        else:
+            vn_u, raw_u = varint_parts(1)
+            vn_p, raw_p = varint_parts(0)
+            vn = F.when(u >= 0, vn_u).otherwise(vn_p)
+            raw = F.when(u >= 0, raw_u).otherwise(raw_p)
+        # 2. branch, varint length and value, by bit arithmetic
         df = df.withColumns(
             {
-                f"{prefix}_z": F.when(u < 0, F.lit(False)).otherwise(
-                    F.when(u == 0, b0 == _bin(b"\x00")).otherwise(b0 == _bin(b"\x02"))
-                ),
-                f"{prefix}_uok": (u < 0) | (((b0 == _bin(b"\x00")) | (b0 == _bin(b"\x02"))) & (pos <= total)),
-                f"{prefix}_vs": F.when(u < 0, F.lit(1)).otherwise(F.lit(2)),
+                f"{prefix}_z": (u >= 0) & (b0 == u * 2),
+                f"{prefix}_uok": (u < 0) | (((b0 == 0) | (b0 == 2)) & (pos <= total)),
+                f"{prefix}_vs": F.when(u < 0, F.lit(0)).otherwise(F.lit(1)),
+                f"{prefix}_vn": vn,
+                f"{prefix}_raw": raw,
             }
-        )
-        z, uok, vs = c("z"), c("uok"), c("vs")
-        # 3. length of the varint that follows
-        vn = None
-        for i in range(max_bytes):
-            stop = w.substr(vs + i, F.lit(1)) < high
-            vn = F.when(stop, F.lit(i + 1)) if vn is None else vn.when(stop, F.lit(i + 1))
-        chunks = {f"{prefix}_vn": vn.otherwise(F.lit(max_bytes + 1))}
-        # 4. the five-byte chunks that hold it, big-endian
-        chunks[f"{prefix}_c1"] = _unsigned_be(w.substr(vs, F.lit(5)))
-        if max_bytes > 5:
-            chunks[f"{prefix}_c2"] = _unsigned_be(w.substr(vs + 5, F.lit(5)))
-        df = df.withColumns(chunks)
-        vn = c("vn")
-        # 5. the varint's unsigned value: seven bits from each byte it spans
-        raw = None
-        for j in range(max_bytes):
-            chunk = c("c1") if j < 5 else c("c2")
-            part = F.shiftleft(F.shiftright(chunk, 8 * (4 - j % 5)).bitwiseAND(0x7F), 7 * j)
-            part = part if j == 0 else F.when(vn > j, part).otherwise(F.lit(0).cast("bigint"))
-            raw = part if raw is None else raw.bitwiseOR(part)
-        df = df.withColumn(f"{prefix}_raw", raw)
-        raw = c("raw")
-        # 6. the field value, the next position and the running status
-        vstart = pos + vs - 1  # position of the first value byte
+        ).drop(f"{prefix}_h1", f"{prefix}_h2")
+        z, uok, vs, vn, raw = c("z"), c("uok"), c("vs"), c("vn"), c("raw")
+        # 3. the field value, the next position and the running status
+        vstart = pos + vs  # position of the first value byte
         length = _zigzag_long(raw)
         body = vstart + vn  # first byte of a string body
         str_ok = (vn <= 5) & (vstart + vn - 1 <= total) & (length >= 0) & (body + length - 1 <= total)
@@ -230,22 +250,21 @@ def decode_body_slots(
         )
         live = ok & in_slot & uok
         good = live & (z | value_ok)
-        cols = {}
+        out = {}
         if kinds & {"string", "bytes"}:
-            text = v.substr(body, safe_len)
-            cols[f"{prefix}_s{k}"] = F.when(live & ~z & (kd <= 2), text)
+            out[f"{prefix}_s{k}"] = F.when(live & ~z & (kd <= 2), v.substr(body, safe_len))
         if kinds & {"int", "long", "boolean"}:
             num = (
                 F.when(kd == 3, _zigzag_int(raw).cast("bigint"))
                 .when(kd == 4, length)
-                .when(kd == 5, (w.substr(vs, F.lit(1)) == _bin(b"\x01")).cast("bigint"))
+                .when(kd == 5, (raw == 1).cast("bigint"))
             )
-            cols[f"{prefix}_n{k}"] = F.when(live & ~z & value_ok, num)
-        cols[f"{prefix}_z{k}"] = F.when(live, z)
-        cols[f"{prefix}_pos"] = F.when(good, next_pos).otherwise(F.when(ok & in_slot, total + 1).otherwise(pos))
-        cols[f"{prefix}_ok"] = F.when(in_slot, good).otherwise(ok)
-        helpers = ["w", "u", "kd", "z", "uok", "vs", "vn", "c1", "c2", "raw"]
-        df = df.withColumns(cols).drop(*[f"{prefix}_{h}" for h in helpers if f"{prefix}_{h}" in df.columns])
+            out[f"{prefix}_n{k}"] = F.when(live & ~z & value_ok, num)
+        out[f"{prefix}_z{k}"] = F.when(live, z)
+        out[f"{prefix}_pos"] = F.when(good, next_pos).otherwise(F.when(ok & in_slot, total + 1).otherwise(pos))
+        out[f"{prefix}_ok"] = F.when(in_slot, good).otherwise(ok)
+        helpers = [f"{prefix}_{h}" for h in ("u", "kd", "z", "uok", "vs", "vn", "raw")]
+        df = df.withColumns(out).drop(*helpers)
     return df
 
 
@@ -348,7 +367,7 @@ def reader_field_columns(
     return cols, unresolvable
 
 
-def decode_framed(
+def decode_framed_expressions(
     df: DataFrame,
     value: str,
     schemas: dict[int, RecordSchema],
@@ -392,6 +411,14 @@ def decode_framed(
     )
     if unresolvable:
         err = F.when(sid.isin(unresolvable) & ok, F.lit(ERROR_UNRESOLVABLE)).otherwise(err)
+    # Optimizer barrier: ``spark_partition_id() >= 0`` always holds, but it
+    # makes this projection nondeterministic, and Catalyst never pushes a filter through
+    # a nondeterministic projection.  Without it, a filter on a decoded column
+    # would be rewritten through every decoding step, inlining each step's
+    # expressions into the next and growing exponentially with the number of
+    # fields.  Filters on topic coordinates belong before decoding anyway,
+    # where they reach the scan.
+    err = F.when(F.spark_partition_id() >= 0, err)
     good = F.col(error_col).isNull() & v.isNotNull()
     helper = [c for c in out.columns if c.startswith(prefix + "_")]
     out = out.withColumns({error_col: err, id_col: F.when(header_ok(v), sid.cast("int"))})
@@ -399,6 +426,88 @@ def decode_framed(
     return out.drop(*helper)
 
 
+def decode_framed(
+    df: DataFrame,
+    value: str,
+    schemas: dict[int, RecordSchema],
+    reader: RecordSchema | None = None,
+    error_col: str = "decode_error",
+    id_col: str = "schema_id",
+    fields: list[str] | None = None,
+    engine: str = "arrow",
+) -> DataFrame:
+    """Decode a framed-Avro column into typed columns, one per field.
+
+    Without ``reader`` the output holds every field of every writer schema
+    (null where the row's writer lacks it).  With ``reader`` the fields are
+    those of the reader schema, resolved by name as Avro schema resolution
+    does: a field the writer lacks takes the reader's default, writer fields
+    the reader lacks are dropped.  ``fields`` restricts the output to some
+    names; the whole record is still validated.  ``error_col`` holds the
+    error kind (null for a decoded value and for a null value); ``id_col`` the
+    header's schema id.
+
+    ``engine="arrow"`` (the default) decodes each Arrow batch with vectorized
+    numpy in a scalar Arrow UDF: only the value column travels to Python.
+    ``engine="expressions"`` builds the decoder from Column expressions
+    alone; it needs no Python worker but generates very large code, so it
+    compiles slowly and only runs fast when the JVM compiles huge methods.
+    """
+    if engine == "expressions":
+        out = decode_framed_expressions(df, value, schemas, reader, error_col, id_col)
+        if fields is not None:
+            names = reader.names if reader is not None else list(writer_field_columns(schemas, F.lit(0)))
+            out = out.drop(*[n for n in names if n not in fields])
+        return out
+    from pyspark.sql.functions import arrow_udf
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+    from enrichkit.functions import avro_arrow
+
+    out_fields = avro_arrow.output_fields(schemas, reader, fields)
+    struct = StructType(
+        [StructField(n, _spark_data_type(k), True) for n, k in out_fields]
+        + [StructField("_error", StringType(), True), StructField("_schema_id", LongType(), True)]
+    )
+    frozen = dict(schemas)
+
+    @arrow_udf(struct)
+    def decode(values):
+        return avro_arrow.decode_batch(values, frozen, out_fields)
+
+    tmp = "_decoded"
+    sid = F.col(f"{tmp}._schema_id")
+    err = F.col(f"{tmp}._error")
+    cols = {}
+    unresolvable = avro_arrow.check_resolvable(schemas, reader) if reader is not None else []
+    if unresolvable:
+        err = F.when(err.isNull() & sid.isin(unresolvable), F.lit(ERROR_UNRESOLVABLE)).otherwise(err)
+    cols[error_col] = err
+    cols[id_col] = sid.cast(IntegerType())
+    for name, kind in out_fields:
+        c = F.col(f"{tmp}.{name}")
+        if reader is not None:
+            rf = reader.field(name)
+            lacking = [i for i, s in schemas.items() if s.field(name) is None]
+            if rf.default is not None and lacking:
+                c = F.when(sid.isin(lacking) & err.isNull(), _default_literal(rf.type.kind, rf.default)).otherwise(c)
+        cols[name] = c
+    return df.withColumn(tmp, decode(F.col(value))).withColumns(cols).drop(tmp)
+
+
+def _spark_data_type(kind: str):
+    from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType
+
+    return {
+        "string": StringType(),
+        "bytes": BinaryType(),
+        "int": IntegerType(),
+        "long": LongType(),
+        "boolean": BooleanType(),
+        "null": StringType(),
+    }[kind]
+
+
 # --- encoding -------------------------------------------------------------
 
 

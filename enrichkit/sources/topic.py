@@ -137,14 +137,34 @@ def read_kafka(
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
-def read_topic(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+def balance_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when its scan has fewer splits.
+
+    A Parquet row group cannot be split, so a small archive written as one
+    row group is read by a single task however many cores wait.  Such an
+    input is redistributed round-robin (a shuffle of a small table).  A large
+    archive already has many splits and is returned untouched, so this never
+    shuffles big data.  Only for batch queries that do not depend on the order
+    of records within a partition.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_topic(spark: SparkSession, tables_dir: str, streaming: bool = False, balance: bool = True) -> DataFrame:
     """The archived raw topic (``title_topic``) of a folder of tables."""
-    return read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, streaming)
+    df = read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, streaming)
+    return balance_small_input(df) if balance else df
 
 
-def read_feed(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, tables_dir: str, streaming: bool = False, balance: bool = True) -> DataFrame:
     """The archived decoded feed (``title_feed``) of a folder of tables."""
-    return read_archive(spark, table_path(tables_dir, "title_feed"), FEED_SCHEMA, streaming)
+    df = read_archive(spark, table_path(tables_dir, "title_feed"), FEED_SCHEMA, streaming)
+    return balance_small_input(df) if balance else df
 
 
 def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
