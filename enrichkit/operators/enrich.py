@@ -186,7 +186,7 @@ def enrich_outcomes(
     decoder: TopicDecoder,
     zone: str = "UTC",
     timestamp_mode: str = "text",
-    keep: list[str] | None = None,
+    keep: list[str | Column] | None = None,
 ) -> DataFrame:
     """Every input row with its ``reason`` (null when accepted) and enriched columns.
 
@@ -195,7 +195,7 @@ def enrich_outcomes(
     not published.
     """
     decoded = with_outcome(decoder.decode(envelopes))
-    cols = [F.col(k) for k in (keep or [])]
+    cols = [F.col(k) if isinstance(k, str) else k for k in (keep or [])]
     cols += [decode_key(F.col("key")).alias("key")]
     for name, rule in FIELD_RULES.items():
         cols.append(clean_field(F.col(name), rule, decoded.schema[name].dataType).alias(name))

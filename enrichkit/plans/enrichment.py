@@ -290,3 +290,35 @@ def replay_time_range(
 def utc_millis(text: str) -> int:
     """Epoch milliseconds of a 'yyyy-MM-dd HH:mm:ss' text read as UTC."""
     return int(datetime.fromisoformat(text).replace(tzinfo=timezone.utc).timestamp() * 1000)
+
+
+# Reference SQL (DuckDB dialect) for queries whose result SQL can state directly.
+_UTC_TEXT = "strftime(make_timestamp(CAST(floor(epoch_us(\"timestamp\") / 1000000.0) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+FORMAT_EPOCH_MILLIS_SQL = f"""
+SELECT topic, "partition", "offset", CAST(floor(epoch_us("timestamp") / 1000.0) AS BIGINT) AS epoch_ms,
+       {_UTC_TEXT} AS source_timestamp
+FROM title_topic
+"""
+
+DROP_NULL_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM title_topic WHERE value IS NOT NULL
+"""
+
+ATTACH_SOURCE_METADATA_SQL = f"""
+SELECT key, value, {_UTC_TEXT} AS source_timestamp, topic AS source_topic, "partition" AS source_partition,
+       "offset" AS source_offset
+FROM title_topic
+"""
+
+SAFE_STRING_SQL = """
+SELECT topic, "partition", "offset", coalesce(value.title, '') AS title, coalesce(value.country, '') AS country,
+       coalesce(value.description, '') AS description
+FROM title_feed WHERE value IS NOT NULL
+"""
+
+FIRST_TOKEN_SQL = """
+SELECT topic, "partition", "offset", value."cast" AS cast_text, split_part(coalesce(value."cast", ''), ',', 1) AS lead_cast,
+       coalesce(regexp_full_match(value."cast", ',+'), false) AS comma_only
+FROM title_feed WHERE value IS NOT NULL
+"""

@@ -105,10 +105,22 @@ def read_archive(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # a file stream watches a folder: watch the file's folder for that name only
+            parent, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(parent)
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
