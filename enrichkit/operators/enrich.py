@@ -297,5 +297,7 @@ def cast_to_schema(df: DataFrame, schema: RecordSchema, keep: list[str] | None =
     cols = [F.col(k) for k in (keep or [])]
     for f in schema.fields:
         c = F.col(f.name) if f.name in df.columns else F.lit(f.default)
-        cols.append(c.cast(spark_type(f.type.kind)).alias(f.name))
+        # rows reaching here conform, so try_cast never nulls a value; it only
+        # keeps the query from failing if the optimizer evaluates it early
+        cols.append(c.try_cast(spark_type(f.type.kind)).alias(f.name))
     return df.select(*cols)
