@@ -557,17 +557,35 @@ def frame_header(schema_id: int) -> bytes:
     return b"\x00" + int(schema_id).to_bytes(4, "big")
 
 
-def encode_framed(columns: dict[str, Column], schema: RecordSchema, schema_id: int) -> Column:
+def encode_framed(
+    columns: dict[str, Column], schema: RecordSchema, schema_id: int, engine: str = "arrow"
+) -> Column:
     """A framed Avro value built from columns named after the schema's fields.
 
     Every schema field must be given, in any order; the body follows the
     schema's field order.  A null in a non-nullable field gives a null value.
+    ``engine="arrow"`` encodes each Arrow batch with vectorized numpy in a
+    scalar Arrow UDF; ``engine="expressions"`` concatenates Column
+    expressions per field (no Python worker, larger generated code).
     """
     missing = [f.name for f in schema.fields if f.name not in columns]
     extra = [n for n in columns if schema.field(n) is None]
     if missing or extra:
         raise UnsupportedSchema(f"record does not match schema: missing {missing}, extra {extra}")
-    parts = [_bin(frame_header(schema_id))]
-    for f in schema.fields:
-        parts.append(encode_field(columns[f.name], f.type))
-    return F.concat(*parts)
+    if engine == "expressions":
+        parts = [_bin(frame_header(schema_id))]
+        for f in schema.fields:
+            parts.append(encode_field(columns[f.name], f.type))
+        return F.concat(*parts)
+    from pyspark.sql.functions import arrow_udf
+
+    from enrichkit.functions import avro_arrow
+
+    frozen_schema, frozen_id = schema, int(schema_id)
+
+    @arrow_udf("binary")
+    def encode(records):
+        return avro_arrow.encode_batch(records, frozen_schema, frozen_id)
+
+    record = F.struct(*[columns[f.name].cast(spark_type(f.type.kind)).alias(f.name) for f in schema.fields])
+    return encode(record)

@@ -267,3 +267,106 @@ def check_resolvable(schemas: dict[int, RecordSchema], reader: RecordSchema) ->
         except UnsupportedSchema:
             bad.append(s_id)
     return sorted(bad)
+
+
+def _varint_len(z: np.ndarray) -> np.ndarray:
+    """Bytes a base-128 varint of each unsigned value takes."""
+    n = np.ones(len(z), dtype=np.int64)
+    for i in range(1, 10):
+        n += (z >> np.uint64(7 * i)) != 0
+    return n
+
+
+def _zigzag_encode(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << 1) ^ (v >> 63)).astype(np.uint64)
+
+
+def encode_batch(records: pa.StructArray, schema: RecordSchema, schema_id: int) -> pa.Array:
+    """Framed Avro values for a batch of records whose fields follow ``schema``.
+
+    Lengths are computed per field for all rows, the output buffer is
+    allocated once, and every field is scattered into place with vectorized
+    writes.  A null in a field whose type does not allow null gives a null
+    value for that row.
+    """
+    if isinstance(records, pa.ChunkedArray):
+        records = records.combine_chunks()
+    n = len(records)
+    header = np.frombuffer(b"\x00" + int(schema_id).to_bytes(4, "big"), dtype=np.uint8)
+    sizes = np.full(n, len(header), dtype=np.int64)
+    bad = np.zeros(n, dtype=bool)
+    plans = []
+    for f in schema.fields:
+        col = records.field(f.name)
+        isnull = np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+        t = f.type
+        if t.null_index < 0:
+            bad |= isnull
+        live = ~isnull
+        branch = np.where(isnull, 2 * max(t.null_index, 0), 2 * t.value_index) if t.null_index >= 0 else None
+        plan = {"branch": branch, "live": live, "kind": t.kind}
+        size = np.zeros(n, dtype=np.int64) if branch is None else np.ones(n, dtype=np.int64)
+        if t.kind in ("string", "bytes"):
+            arr = col.cast(pa.large_binary())
+            bufs = arr.buffers()
+            offs = np.frombuffer(bufs[1], dtype=np.int64, count=n + 1 + arr.offset)[arr.offset :]
+            data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+            lens = np.where(live, offs[1:] - offs[:-1], 0)
+            z = _zigzag_encode(lens)
+            plan.update(z=z, vlen=_varint_len(z), src=offs[:-1], lens=lens, data=data)
+            size += np.where(live, plan["vlen"] + lens, 0)
+        elif t.kind in ("int", "long"):
+            vals = np.asarray(col.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            z = _zigzag_encode(vals)
+            plan.update(z=z, vlen=_varint_len(z))
+            size += np.where(live, plan["vlen"], 0)
+        elif t.kind == "boolean":
+            vals = np.asarray(col.fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)
+            plan.update(bits=vals.astype(np.uint8))
+            size += live
+        sizes += size
+        plans.append(plan)
+    sizes = np.where(bad, 0, sizes)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    ok = ~bad
+    cursor = offsets[:-1].copy()
+    for j, b in enumerate(header):
+        out[cursor[ok] + j] = b
+    cursor += len(header)
+    for plan in plans:
+        live = plan["live"] & ok
+        if plan["branch"] is not None:
+            out[cursor[ok]] = plan["branch"][ok].astype(np.uint8)
+            cursor = np.where(ok, cursor + 1, cursor)
+        kind = plan["kind"]
+        if kind in ("string", "bytes", "int", "long"):
+            z, vlen = plan["z"], plan["vlen"]
+            for j in range(10):
+                m = live & (vlen > j)
+                if not m.any():
+                    break
+                byte = (z[m] >> np.uint64(7 * j)) & np.uint64(0x7F)
+                more = vlen[m] > j + 1
+                out[cursor[m] + j] = (byte | np.where(more, np.uint64(0x80), np.uint64(0))).astype(np.uint8)
+            cursor = np.where(live, cursor + vlen, cursor)
+            if kind in ("string", "bytes"):
+                lens = np.where(live, plan["lens"], 0)
+                total = int(lens.sum())
+                if total:
+                    starts = np.zeros(n + 1, dtype=np.int64)
+                    np.cumsum(lens, out=starts[1:])
+                    step = np.arange(total, dtype=np.int64)
+                    dst = np.repeat(cursor - starts[:-1], lens) + step
+                    src = np.repeat(plan["src"] - starts[:-1], lens) + step
+                    out[dst] = plan["data"][src]
+                cursor = cursor + lens
+        elif kind == "boolean":
+            out[cursor[live]] = plan["bits"][live]
+            cursor = np.where(live, cursor + 1, cursor)
+    arr = pa.Array.from_buffers(
+        pa.large_binary(), n, [_validity(ok), pa.py_buffer(offsets.tobytes()), pa.py_buffer(out.tobytes())]
+    )
+    return arr.cast(pa.binary())

@@ -53,26 +53,32 @@ def neighbour_values(
     function of it (for example the partition and ``offset div width``).
     Adds ``{prefix}{v}`` for each value and ``{prefix}exists`` (false for the
     first, or last, row of a group).
+
+    The input is shuffled once, by (group, bucket); the per-bucket edge rows
+    and the final join both read that shuffle, so the input is computed once.
     """
     bcols, bnames = _bucket_columns(bucket)
     d = df.withColumns(bcols)
     sort = [F.col(c).desc() if following else F.col(c).asc() for c in order]
+    back = [F.col(c).asc() if following else F.col(c).desc() for c in order]
     w_in = Window.partitionBy(*group, *bnames).orderBy(*sort)
+    w_back = Window.partitionBy(*group, *bnames).orderBy(*back)
     packed = F.struct(*[F.col(v) for v in values])
-    d = d.withColumns({"_nb": F.lag(packed).over(w_in), "_nb_first": F.row_number().over(w_in) == 1})
-
-    order_key = F.struct(*[F.col(c) for c in order])
-    pick = F.min_by if following else F.max_by
-    edge = d.groupBy(*group, *bnames).agg(pick(packed, order_key).alias("_edge"))
+    d = d.withColumns(
+        {
+            "_nb": F.lag(packed).over(w_in),
+            "_nb_first": F.row_number().over(w_in) == 1,
+            "_nb_last": F.row_number().over(w_back) == 1,
+        }
+    )
+    edge = d.where(F.col("_nb_last")).select(*group, *bnames, packed.alias("_edge"))
     bsort = [F.col(c).desc() if following else F.col(c).asc() for c in bnames]
-    w_b = Window.partitionBy(*group).orderBy(*bsort)
-    carry = edge.withColumn("_carry", F.lag("_edge").over(w_b)).drop("_edge")
+    carry = edge.withColumn("_carry", F.lag("_edge").over(Window.partitionBy(*group).orderBy(*bsort))).drop("_edge")
     d = _null_safe_join(d, carry, group + bnames)
-    nb = F.when(F.col("_nb_first"), F.col("_carry")).otherwise(F.col("_nb"))
-    d = d.withColumn("_nbv", nb)
+    d = d.withColumn("_nbv", F.when(F.col("_nb_first"), F.col("_carry")).otherwise(F.col("_nb")))
     out = {f"{prefix}{v}": F.col("_nbv")[v] for v in values}
     out[f"{prefix}exists"] = F.col("_nbv").isNotNull()
-    return d.withColumns(out).drop("_nb", "_nb_first", "_carry", "_nbv", *bnames)
+    return d.withColumns(out).drop("_nb", "_nb_first", "_nb_last", "_carry", "_nbv", *bnames)
 
 
 def running_max_before(
@@ -81,12 +87,19 @@ def running_max_before(
     """Greatest ``value`` among rows earlier in the group's order (null for the first)."""
     bcols, bnames = _bucket_columns(bucket)
     d = df.withColumns(bcols)
-    w_in = Window.partitionBy(*group, *bnames).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in_max", F.max(value).over(w_in))
-    per_bucket = d.groupBy(*group, *bnames).agg(F.max(value).alias("_b_max"))
+    part = Window.partitionBy(*group, *bnames)
+    w_in = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns(
+        {
+            "_in_max": F.max(value).over(w_in),
+            "_b_max": F.max(value).over(part),
+            "_b_first": F.row_number().over(part.orderBy(*order)) == 1,
+        }
+    )
+    per_bucket = d.where(F.col("_b_first")).select(*group, *bnames, "_b_max")
     w_b = Window.partitionBy(*group).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_before", F.max("_b_max").over(w_b)).drop("_b_max")
-    d = _null_safe_join(d, carry, group + bnames)
+    d = _null_safe_join(d.drop("_b_max", "_b_first"), carry, group + bnames)
     return d.withColumn(out, F.greatest(F.col("_in_max"), F.col("_before"))).drop("_in_max", "_before", *bnames)
 
 
@@ -97,10 +110,17 @@ def running_count(
     bcols, bnames = _bucket_columns(bucket)
     d = df.withColumns(bcols)
     f = F.col(flag).cast("bigint")
-    w_in = Window.partitionBy(*group, *bnames).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_in_cnt", F.sum(f).over(w_in))
-    per_bucket = d.groupBy(*group, *bnames).agg(F.sum(f).alias("_b_cnt"))
+    part = Window.partitionBy(*group, *bnames)
+    w_in = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns(
+        {
+            "_in_cnt": F.sum(f).over(w_in),
+            "_b_cnt": F.sum(f).over(part),
+            "_b_first": F.row_number().over(part.orderBy(*order)) == 1,
+        }
+    )
+    per_bucket = d.where(F.col("_b_first")).select(*group, *bnames, "_b_cnt")
     w_b = Window.partitionBy(*group).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_before", F.coalesce(F.sum("_b_cnt").over(w_b), F.lit(0))).drop("_b_cnt")
-    d = _null_safe_join(d, carry, group + bnames)
+    d = _null_safe_join(d.drop("_b_cnt", "_b_first"), carry, group + bnames)
     return d.withColumn(out, F.col("_in_cnt") + F.col("_before")).drop("_in_cnt", "_before", *bnames)

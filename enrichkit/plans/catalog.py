@@ -16,6 +16,7 @@ from enrichkit.functions.text import decode_key
 from enrichkit.operators import enrich as ops
 from enrichkit.operators.ordered import DEFAULT_BUCKET_WIDTH, neighbour_values, offset_bucket, running_count
 from enrichkit.plans.enrichment import topic_decoder
+from enrichkit.session import cut_lineage
 from enrichkit.sources.topic import read_topic
 
 PAYLOAD = [*ops.RECORD_FIELDS, *ops.SOURCE_FIELDS]
@@ -72,6 +73,8 @@ def title_change_history(spark: SparkSession, tables_dir: str, bucket_width: int
     """
     events = key_candidates(spark, tables_dir).dropDuplicates(["key", "partition", "offset"])
     events = events.withColumn("state", F.struct(*[F.col(f) for f in ops.RECORD_FIELDS]))
+    # three bucketed scans read the events: decode them once, not once per branch
+    events = cut_lineage(events.drop(*ops.SOURCE_FIELDS))
     group, order = ["key"], ["partition", "offset"]
     bucket = [F.col("partition"), offset_bucket("offset", bucket_width)]
     with_prev = neighbour_values(events, group, order, bucket, ["is_delete", "state"])

@@ -24,12 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder).  When neither is set, a local-mode session gets a fresh folder;
     any other session is refused, since its executors could not share it.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        jsc = spark.sparkContext._jsc
-        existing = jsc.getCheckpointDir() if jsc is not None else None
-        if existing is not None and existing.isDefined():
-            root = existing.get()
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -65,3 +60,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
     return builder.getOrCreate()
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once in the shared checkpoint folder and read it back.
+
+    Used where a multi-pass query would otherwise recompute an expensive
+    input (decoding) in every branch.  A reliable checkpoint, unlike a cache
+    or a local checkpoint, survives the loss of the executors that wrote it.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if _context_checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    current = spark.sparkContext._jsc.getCheckpointDir()
+    return current.get() if current.isPresent() else None
