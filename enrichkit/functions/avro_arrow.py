@@ -83,16 +83,36 @@ def _zigzag32(raw: np.ndarray) -> np.ndarray:
     return ((low >> 1) ^ -(low & 1)).astype(np.int32)
 
 
+def _range_mask(size: int, starts: np.ndarray, lens: np.ndarray) -> np.ndarray:
+    """Boolean mask of ``size`` bytes marking the ranges [start, start + len).
+
+    The ranges must not overlap.  Built from a difference array, it costs a
+    few passes over the buffer instead of an eight-byte index per byte.
+    """
+    keep = lens > 0
+    marks = np.zeros(size + 1, dtype=np.int8)
+    np.add.at(marks, starts[keep], 1)
+    np.add.at(marks, starts[keep] + lens[keep], -1)
+    return np.cumsum(marks[:-1], dtype=np.int8).astype(bool)
+
+
+def _gather(data: np.ndarray, starts: np.ndarray, lens: np.ndarray, total: int) -> np.ndarray:
+    """The ranges [start, start + len) of ``data``, concatenated in row order (ranges ordered, disjoint)."""
+    if total == 0:
+        return np.zeros(0, np.uint8)
+    if total * 8 > len(data):
+        return data[_range_mask(len(data), starts, lens)]
+    offsets = np.zeros(len(lens) + 1, dtype=np.int64)
+    np.cumsum(lens, out=offsets[1:])
+    return data[np.repeat(starts - offsets[:-1], lens) + np.arange(total, dtype=np.int64)]
+
+
 def _slice_array(batch: _Batch, body: np.ndarray, length: np.ndarray, present: np.ndarray, kind: str) -> pa.Array:
     """A string or binary Arrow array of byte slices of the batch buffer."""
     lens = np.where(present, length, 0).astype(np.int64)
     offsets = np.zeros(batch.n + 1, dtype=np.int64)
     np.cumsum(lens, out=offsets[1:])
-    total = int(offsets[-1])
-    if total:
-        data = batch.data[np.repeat(body - offsets[:-1], lens) + np.arange(total, dtype=np.int64)]
-    else:
-        data = np.zeros(0, np.uint8)
+    data = _gather(batch.data, body, lens, int(offsets[-1]))
     typ = pa.large_string() if kind == "string" else pa.large_binary()
     buffers = [_validity(present), pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
     arr = pa.Array.from_buffers(typ, batch.n, buffers)
@@ -356,12 +376,13 @@ def encode_batch(records: pa.StructArray, schema: RecordSchema, schema_id: int)
                 lens = np.where(live, plan["lens"], 0)
                 total = int(lens.sum())
                 if total:
-                    starts = np.zeros(n + 1, dtype=np.int64)
-                    np.cumsum(lens, out=starts[1:])
-                    step = np.arange(total, dtype=np.int64)
-                    dst = np.repeat(cursor - starts[:-1], lens) + step
-                    src = np.repeat(plan["src"] - starts[:-1], lens) + step
-                    out[dst] = plan["data"][src]
+                    chunk = _gather(plan["data"], plan["src"], lens, total)
+                    if total * 8 > len(out):
+                        out[_range_mask(len(out), cursor, lens)] = chunk
+                    else:
+                        starts = np.zeros(n + 1, dtype=np.int64)
+                        np.cumsum(lens, out=starts[1:])
+                        out[np.repeat(cursor - starts[:-1], lens) + np.arange(total, dtype=np.int64)] = chunk
                 cursor = cursor + lens
         elif kind == "boolean":
             out[cursor[live]] = plan["bits"][live]

@@ -113,7 +113,8 @@ def producer_retries(envelopes: DataFrame, max_gap_ms: int = 5000, bucket_width:
 
     A retry has a key and a value, and the record just before it with the
     same key in the same partition (by offset) has the same key and value
-    bytes and a timestamp at most ``max_gap_ms`` earlier.  Adds ``is_retry``.
+    bytes and a timestamp at most ``max_gap_ms`` earlier (never later).
+    Adds ``is_retry``.
     """
     keyed = envelopes.where(F.col("key").isNotNull()).withColumn("ms", F.unix_millis(F.col("timestamp")))
     group = ["topic", "partition", "key"]
@@ -122,7 +123,7 @@ def producer_retries(envelopes: DataFrame, max_gap_ms: int = 5000, bucket_width:
         F.col("value").isNotNull()
         & F.col("prev_exists")
         & (F.col("prev_value") == F.col("value"))
-        & (F.col("ms") - F.col("prev_ms") <= max_gap_ms)
+        & (F.col("ms") - F.col("prev_ms")).between(0, max_gap_ms)
     )
     flagged = scanned.withColumn("is_retry", F.coalesce(is_retry, F.lit(False))).drop("ms", "prev_value", "prev_ms", "prev_exists")
     unkeyed = envelopes.where(F.col("key").isNull()).withColumn("is_retry", F.lit(False))

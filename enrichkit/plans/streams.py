@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from enrichkit.operators import enrich as ops
 from enrichkit.plans.enrichment import DEFAULT_JOB, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
@@ -52,7 +53,8 @@ def archive_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_millis(F.col("timestamp")) / F.lit(86_400_000)).cast("int"))
     stream = topic_stream(spark, tables_dir).withColumn("day", day)
     jobs.run_to_completion(jobs.stream_to_files(stream, f"{root}/archive", f"{root}/_checkpoint", ["day"]))
-    return spark.read.schema(ENVELOPE_SCHEMA.add("day", "date")).parquet(f"{root}/archive")
+    archived = StructType([*ENVELOPE_SCHEMA.fields, StructField("day", DateType(), True)])
+    return spark.read.schema(archived).parquet(f"{root}/archive")
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def test_producer_retries(spark, tables):
         rows.sort(key=lambda r: r["offset"])
         for a, b in zip(rows, rows[1:]):
             if b["value"] is not None and a["value"] is not None and bytes(a["value"]) == bytes(b["value"]):
-                if ref.ms_of(b["timestamp"]) - ref.ms_of(a["timestamp"]) <= 5000:
+                if 0 <= ref.ms_of(b["timestamp"]) - ref.ms_of(a["timestamp"]) <= 5000:
                     retries.add((b["topic"], b["partition"], b["offset"]))
     want = Counter()
     for coord, row in unique.items():
