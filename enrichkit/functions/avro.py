@@ -25,7 +25,6 @@ negative or a varint is too long).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +58,6 @@ def _bin(data: bytes) -> Column:
     return F.lit(bytearray(data))
 
 
-def _byte_at(value: Column, pos: Column) -> Column:
-    return value.substr(pos, F.lit(1))
-
-
 def _unsigned_be(chunk: Column) -> Column:
     """Up to seven bytes as an unsigned big-endian number."""
     return F.conv(F.hex(chunk), 16, 10).cast("bigint")

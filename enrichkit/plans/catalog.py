@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.functions.text import decode_key
 from enrichkit.operators import enrich as ops
 from enrichkit.operators.ordered import DEFAULT_BUCKET_WIDTH, neighbour_values, offset_bucket, running_count
 from enrichkit.plans.enrichment import topic_decoder

@@ -20,7 +20,7 @@ from enrichkit.functions.text import decode_key, encode_key, first_token as firs
 from enrichkit.functions.text import is_comma_only, safe_string as safe_string_expr
 from enrichkit.functions.time import epoch_millis, format_timestamp
 from enrichkit.operators import enrich as ops
-from enrichkit.sources.registry import all_decodable_schemas, load_registry, schema_by_id
+from enrichkit.sources.registry import all_decodable_schemas, schema_by_id
 from enrichkit.sources.topic import read_feed, read_registry, read_topic
 
 
