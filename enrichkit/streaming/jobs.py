@@ -40,12 +40,14 @@ class StreamOutputs:
     records: str = field(init=False)
     rejects: str = field(init=False)
     progress: str = field(init=False)
+    metrics: str = field(init=False)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
         self.records = f"{self.root}/records"
         self.rejects = f"{self.root}/rejects"
         self.progress = f"{self.root}/progress"
+        self.metrics = f"{self.root}/metrics"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -118,7 +120,7 @@ class EnrichStream:
         return accepted.select(encode_key(F.col("key")).alias("key"), value.alias("value"), F.lit(self.output_topic).alias("topic"))
 
     def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
-        """Write one micro-batch: published records, rejects with reasons, progress."""
+        """Write one micro-batch: published records, rejects with reasons, progress, outcome counts."""
         batch.persist()
         try:
             out = self.outcomes(batch).persist()
@@ -129,6 +131,8 @@ class EnrichStream:
                 )
                 _write_batch(rejects, outputs.rejects, batch_id)
                 _write_batch(progress_of(batch), outputs.progress, batch_id)
+                outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
+                _write_batch(out.groupBy(outcome).count(), outputs.metrics, batch_id)
             finally:
                 out.unpersist()
         finally:

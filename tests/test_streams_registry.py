@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from enrichkit.plans import catalog, enrichment, offsets, registry, streams
-from enrichkit.sources.topic import read_topic
+from enrichkit.sources.topic import read_archive, read_topic, table_path
 from enrichkit.streaming import jobs
 
 
@@ -76,3 +76,27 @@ def test_start_positions(spark, sf01):
         read_topic(spark, sf01).where(F.lit(True)), enrichment.topic_decoder(spark, sf01)
     )
     assert offsets.resume_from_group_offsets(spark, sf01).count() <= resumed.count()
+
+
+def test_sink_keeps_key_order_and_counts_outcomes(spark, sf01):
+    job = streams.enrich_job(spark, sf01)
+    root = tempfile.mkdtemp(prefix="order-", dir=spark.conf.get("spark.checkpoint.dir"))
+    outputs = jobs.StreamOutputs(root)
+    jobs.run_to_completion(job.start(streams.topic_stream(spark, sf01), outputs))
+    recs = jobs.read_batches(spark, outputs.records).withColumn("file", F.input_file_name()).withColumn("pos", F.monotonically_increasing_id())
+    decoded = enrichment.decode_framed(recs, "value", {job.output_schema_id: job.output_schema})
+    def per_key(rows):
+        out = {}
+        for r in rows:
+            if r.key is not None:
+                out.setdefault(bytes(r.key), []).append((r.source_partition, r.source_offset))
+        return out
+
+    published = per_key(decoded.orderBy("file", "pos").collect())
+    # the same records in the archive's own order: one partition, nothing reshuffled
+    envelopes = read_archive(spark, table_path(sf01, "title_topic"))
+    in_order = enrichment.ops.enrich_records(envelopes, job.decoder).withColumn("key", F.encode("key", "UTF-8"))
+    assert published == per_key(in_order.collect())
+    metrics = {r.outcome: r["count"] for r in jobs.read_batches(spark, outputs.metrics).groupBy("outcome").agg(F.sum("count").alias("count")).collect()}
+    assert metrics["accepted"] == enrichment.enrich_records(spark, sf01).count()
+    assert sum(metrics.values()) == read_topic(spark, sf01).count()
