@@ -126,6 +126,28 @@ def run_backfill(spark: SparkSession, tables_dir: str, output: str) -> DataFrame
     return spark.read.parquet(f"{output}/records")
 
 
+def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's outcome, read back from the two outputs one batch run writes.
+
+    The run writes accepted rows and rejected rows (with their reason) as two
+    tables from a single decode; this returns one line per input row from
+    both: its coordinates, whether it was accepted and why not.
+    """
+    root = scratch_path(spark, "isolate_errors")
+    run_backfill(spark, tables_dir, root)
+    accepted = spark.read.parquet(f"{root}/records").select(
+        F.col("source_topic").alias("topic"),
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    rejected = spark.read.parquet(f"{root}/rejects").select(
+        "topic", "partition", "offset", F.lit(False).alias("accepted"), "reason"
+    )
+    return accepted.unionByName(rejected)
+
+
 def enrich_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch backfill of the whole archive, written to a folder, read back."""
     return run_backfill(spark, tables_dir, scratch_path(spark, "enrich_backfill")).select(*ops.ENRICHED_COLUMNS)

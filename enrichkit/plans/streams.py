@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from enrichkit.operators import enrich as ops
-from enrichkit.plans.enrichment import DEFAULT_JOB, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
+from enrichkit.plans.enrichment import DECLARED_OUTPUT_SCHEMA_ID, DEFAULT_JOB, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
 from enrichkit.session import scratch_path
 from enrichkit.sources.topic import ENVELOPE_SCHEMA, FEED_SCHEMA, read_archive, table_path
 from enrichkit.streaming import jobs
@@ -85,6 +85,25 @@ def enrich_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read_published(spark, outputs).select(*ops.ENRICHED_COLUMNS)
 
 
+def enrich_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job under the declared output schema (epoch-millis time, 32-bit offset).
+
+    Every record is checked against that schema before it is published; a
+    record that does not fit (an offset above the int range) is set aside
+    with reason ``schema_violation`` in the job's reject table, never wrapped.
+    """
+    job = jobs.EnrichStream(
+        decoder=topic_decoder(spark, tables_dir),
+        output_schema=output_schema(spark, tables_dir, DECLARED_OUTPUT_SCHEMA_ID),
+        output_schema_id=DECLARED_OUTPUT_SCHEMA_ID,
+        output_topic=DEFAULT_JOB.output_topic,
+        timestamp_mode="millis",
+    )
+    outputs = jobs.StreamOutputs(scratch_path(spark, "enrich_declared_schema"))
+    jobs.run_to_completion(job.start(topic_stream(spark, tables_dir), outputs))
+    return job.read_published(spark, outputs).select(*ops.ENRICHED_COLUMNS)
+
+
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the job appends to the output topic: key bytes, framed value, topic."""
     job = enrich_job(spark, tables_dir)

@@ -100,3 +100,12 @@ def test_sink_keeps_key_order_and_counts_outcomes(spark, sf01):
     metrics = {r.outcome: r["count"] for r in jobs.read_batches(spark, outputs.metrics).groupBy("outcome").agg(F.sum("count").alias("count")).collect()}
     assert metrics["accepted"] == enrichment.enrich_records(spark, sf01).count()
     assert sum(metrics.values()) == read_topic(spark, sf01).count()
+
+
+def test_declared_job_sets_violations_aside(spark, sf01):
+    published = rows(streams.enrich_declared_schema(spark, sf01))
+    assert published == rows(enrichment.enrich_declared_schema(spark, sf01))
+
+
+def test_two_output_isolation_matches_reasons(spark, sf01):
+    assert rows(offsets.isolate_errors(spark, sf01)) == rows(enrichment.isolate_errors(spark, sf01))
