@@ -108,7 +108,7 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the job appends to the output topic: key bytes, framed value, topic."""
     job = enrich_job(spark, tables_dir)
     root = scratch_path(spark, "topic_sink")
-    accepted = ops.enrich_records(topic_stream(spark, tables_dir), job.decoder)
+    accepted = ops.enrich_records(jobs.by_topic_partition(topic_stream(spark, tables_dir)), job.decoder)
     jobs.run_to_completion(jobs.stream_to_files(job.published(accepted), f"{root}/out", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/out").select("key", "value", "topic")
 

@@ -96,6 +96,14 @@ class EnrichStream:
     ``output_schema`` / ``output_schema_id`` frame the published values;
     ``output_topic`` names them.  ``timestamp_mode="millis"`` with a declared
     schema rejects rows that do not fit it as ``schema_violation``.
+
+    ``spread`` redistributes each micro-batch by topic partition before the
+    work.  A key always lives in one topic partition and a hash shuffle keeps
+    the order in which a partition's records arrive, so each key's records
+    stay in input order while the batch spreads over as many tasks as it has
+    topic partitions.  An archive file mixes partitions and needs it; a Kafka
+    source already delivers one Spark partition per topic partition and can
+    turn it off.
     """
 
     decoder: ops.TopicDecoder
@@ -104,6 +112,7 @@ class EnrichStream:
     output_topic: str = "title-enriched"
     zone: str = "UTC"
     timestamp_mode: str = "text"
+    spread: bool = True
 
     def outcomes(self, envelopes: DataFrame) -> DataFrame:
         keep = ["topic", "partition", "offset", "timestamp", "value", F.col("key").alias("raw_key")]
@@ -121,6 +130,8 @@ class EnrichStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
         """Write one micro-batch: published records, rejects with reasons, progress, outcome counts."""
+        if self.spread:
+            batch = by_topic_partition(batch)
         batch.persist()
         try:
             out = self.outcomes(batch).persist()
@@ -153,6 +164,12 @@ class EnrichStream:
         )
 
 
+def by_topic_partition(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by topic partition; each partition's records keep their order."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "topic", "partition")
+
+
 def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder with Spark's exactly-once file sink."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
