@@ -19,7 +19,7 @@ from enrichkit.functions.text import decode_key, is_comma_only
 from enrichkit.operators import enrich as ops
 from enrichkit.operators.ordered import DEFAULT_BUCKET_WIDTH, neighbour_values, offset_bucket, running_max_before
 from enrichkit.plans.enrichment import topic_decoder
-from enrichkit.sources.registry import all_decodable_schemas
+from enrichkit.sources.registry import all_decodable_schemas, load_registry
 from enrichkit.sources.topic import read_feed, read_registry, read_topic
 
 
@@ -166,9 +166,14 @@ def approx_payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy
 
 
 def _registry_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registered ids with their subject and version (metadata, a few rows: broadcast)."""
-    reg = read_registry(spark, tables_dir).dropDuplicates(["schema_id"])
-    return F.broadcast(reg.select(F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version"))
+    """Registered ids with their subject and version, small enough to broadcast.
+
+    The rows come from :func:`load_registry`, which refuses a registry above
+    its row limit, so the broadcast side has a proven size bound.
+    """
+    rows = {s.schema_id: (s.schema_id, s.subject, s.version) for s in load_registry(read_registry(spark, tables_dir))}
+    table = spark.createDataFrame(list(rows.values()), "schema_id bigint, subject string, version int")
+    return F.broadcast(table)
 
 
 def schema_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
