@@ -73,7 +73,7 @@ def title_change_history(spark: SparkSession, tables_dir: str, bucket_width: int
     events = key_candidates(spark, tables_dir).dropDuplicates(["key", "partition", "offset"])
     events = events.withColumn("state", F.struct(*[F.col(f) for f in ops.RECORD_FIELDS]))
     # three bucketed scans read the events: decode them once, not once per branch
-    events = cut_lineage(events.drop(*ops.SOURCE_FIELDS))
+    events = cut_lineage(events.drop(*ops.SOURCE_FIELDS), "title_history_events")
     group, order = ["key"], ["partition", "offset"]
     bucket = [F.col("partition"), offset_bucket("offset", bucket_width)]
     with_prev = neighbour_values(events, group, order, bucket, ["is_delete", "state"])

@@ -62,18 +62,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     return builder.getOrCreate()
 
 
-def cut_lineage(df):
-    """Materialize ``df`` once in the shared checkpoint folder and read it back.
+def cut_lineage(df, name: str = "lineage"):
+    """Materialize ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a multi-pass query would otherwise recompute an expensive
-    input (decoding) in every branch.  A reliable checkpoint, unlike a cache
-    or a local checkpoint, survives the loss of the executors that wrote it.
+    input (decoding) in every branch.  A written table is computed in a
+    single job (a reliable RDD checkpoint computes its input twice unless it
+    is also cached), is columnar, and survives the loss of the executors that
+    wrote it, unlike a cache or a local checkpoint.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if _context_checkpoint_dir(spark) is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
