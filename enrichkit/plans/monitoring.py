@@ -141,11 +141,17 @@ def late_records(
     )
 
 
-def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per UTC day (HyperLogLog++, fixed-size state) and exact row counts."""
+def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct keys per UTC day and exact row counts.
+
+    Uses a DataSketches HLL sketch per day: fixed-size, mergeable state
+    (2^lg_config_k registers) that counts exactly while a day has few keys
+    and keeps the relative standard error near 1.04 / 2^(lg_config_k / 2)
+    (0.4 % at 16) beyond that.
+    """
     t = read_topic(spark, tables_dir).where(F.col("key").isNotNull())
     return t.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double").alias("distinct_keys"),
         F.count(F.lit(1)).alias("records"),
     )
 
