@@ -371,3 +371,34 @@ SELECT schema_id, count(*) AS records, min("timestamp") AS first_seen, max("time
        count(DISTINCT "partition") AS partitions
 FROM h WHERE schema_id NOT IN (SELECT schema_id FROM schema_registry) GROUP BY schema_id
 """
+
+
+def partition_key_skew(spark: SparkSession, tables_dir: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Per topic partition: its busiest key, that key's share of the rows, and the offset buckets.
+
+    A key that holds a large share of a partition is what makes per-key work
+    skewed; ``offset_buckets`` is how many tasks the bucketed scans split
+    that partition into.  Counting is two partially aggregated group-bys
+    (per key, then per partition), so the hot key itself is never gathered.
+    """
+    t = read_topic(spark, tables_dir)
+    per_key = t.groupBy("topic", "partition", decode_key(F.col("key")).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
+    )
+    per_part = per_key.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.count("key").alias("distinct_keys"),
+        F.max_by(F.struct("n", "key"), F.struct(F.col("n"), F.when(F.col("key").isNotNull(), F.col("key")))).alias("top"),
+        F.min("lo").alias("min_offset"),
+        F.max("hi").alias("max_offset"),
+    )
+    return per_part.select(
+        "topic",
+        "partition",
+        "records",
+        "distinct_keys",
+        F.col("top.key").alias("top_key"),
+        F.col("top.n").alias("top_key_records"),
+        (F.col("top.n") / F.col("records")).alias("top_key_share"),
+        (F.floor(F.col("max_offset") / bucket_width) - F.floor(F.col("min_offset") / bucket_width) + 1).cast("bigint").alias("offset_buckets"),
+    )

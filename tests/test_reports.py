@@ -150,3 +150,22 @@ def test_default_fill_profile(spark, tables, topic_rows):
     want = {(tp, f): (records[tp], counts[tp][f], counts[tp][f] / records[tp]) for tp in records for f in ref.FIELDS}
     got = {(r.topic, r.field): (r.records, r.defaulted, r.share) for r in monitoring.default_fill_profile(spark, tables).collect()}
     assert got == want
+
+
+def test_partition_key_skew(spark, tables, topic_rows):
+    per = defaultdict(Counter)
+    offs = defaultdict(list)
+    for r in topic_rows:
+        per[(r["topic"], r["partition"])][ref.decode_key(r["key"])] += 1
+        offs[(r["topic"], r["partition"])].append(r["offset"])
+    got = {(r.topic, r.partition): r for r in monitoring.partition_key_skew(spark, tables, bucket_width=10_000).collect()}
+    assert set(got) == set(per)
+    for k, counts in per.items():
+        row = got[k]
+        total = sum(counts.values())
+        keyed = {key: n for key, n in counts.items() if key is not None}
+        assert (row.records, row.distinct_keys) == (total, len(keyed))
+        best = max(counts.values())
+        assert row.top_key_records == best and counts[row.top_key] == best
+        assert row.top_key_share == best / total
+        assert row.offset_buckets == max(offs[k]) // 10_000 - min(offs[k]) // 10_000 + 1
