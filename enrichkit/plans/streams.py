@@ -119,6 +119,17 @@ def committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.committed_position(spark, outputs.progress)
 
 
+def stream_batch_latency(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Per micro-batch of the enrichment job: rows in, published, rejected and record-time lag."""
+    job = enrich_job(spark, tables_dir)
+    outputs = jobs.StreamOutputs(scratch_path(spark, "stream_batch_latency"))
+    source = read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, True, files_per_batch)
+    jobs.run_to_completion(job.start(source, outputs))
+    return jobs.read_batches(spark, outputs.batches).select(
+        "batch_id", "input_rows", "published", "rejected", "processed_at", "lag_p50_ms", "lag_max_ms"
+    )
+
+
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dead-letter table the job writes next to its output: rejected rows, bytes and reason."""
     _, outputs = run_enrich_stream(spark, tables_dir)

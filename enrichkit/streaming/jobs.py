@@ -41,6 +41,7 @@ class StreamOutputs:
     rejects: str = field(init=False)
     progress: str = field(init=False)
     metrics: str = field(init=False)
+    batches: str = field(init=False)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
@@ -48,6 +49,7 @@ class StreamOutputs:
         self.rejects = f"{self.root}/rejects"
         self.progress = f"{self.root}/progress"
         self.metrics = f"{self.root}/metrics"
+        self.batches = f"{self.root}/batches"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -129,7 +131,7 @@ class EnrichStream:
         return accepted.select(encode_key(F.col("key")).alias("key"), value.alias("value"), F.lit(self.output_topic).alias("topic"))
 
     def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
-        """Write one micro-batch: published records, rejects with reasons, progress, outcome counts."""
+        """Write one micro-batch: published records, rejects with reasons, progress, outcome counts, a summary."""
         if self.spread:
             batch = by_topic_partition(batch)
         batch.persist()
@@ -144,6 +146,7 @@ class EnrichStream:
                 _write_batch(progress_of(batch), outputs.progress, batch_id)
                 outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
                 _write_batch(out.groupBy(outcome).count(), outputs.metrics, batch_id)
+                _write_batch(batch_summary(out, batch_id), outputs.batches, batch_id)
             finally:
                 out.unpersist()
         finally:
@@ -164,6 +167,21 @@ class EnrichStream:
         )
 
 
+def batch_summary(outcomes: DataFrame, batch_id: int) -> DataFrame:
+    """One row per micro-batch: rows in, published, rejected, when, and how far records lagged."""
+    now = F.current_timestamp()
+    lag = F.unix_millis(now) - F.unix_millis(F.col("timestamp"))
+    return outcomes.agg(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.count(F.lit(1)).alias("input_rows"),
+        F.sum(F.col("reason").isNull().cast("bigint")).alias("published"),
+        F.sum(F.col("reason").isNotNull().cast("bigint")).alias("rejected"),
+        now.alias("processed_at"),
+        F.percentile_approx(lag, 0.5, 10_000).alias("lag_p50_ms"),
+        F.max(lag).alias("lag_max_ms"),
+    )
+
+
 def by_topic_partition(df: DataFrame) -> DataFrame:
     """Hash-partition rows by topic partition; each partition's records keep their order."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -66,3 +66,10 @@ def test_sink_values_decode_to_the_transform(spark, sf01):
         for r in decoded.collect()
     )
     assert got == Counter(tuple(r) for r in enrichment.enrich_records(spark, sf01).collect())
+
+
+def test_stream_batch_latency_accounts_for_every_row(spark, sf01):
+    batches = streams.stream_batch_latency(spark, sf01).collect()
+    assert sum(b.input_rows for b in batches) == read_topic(spark, sf01).count()
+    assert sum(b.published for b in batches) == enrichment.enrich_records(spark, sf01).count()
+    assert all(b.lag_max_ms >= b.lag_p50_ms >= 0 for b in batches)
