@@ -18,7 +18,7 @@ from enrichkit.functions.avro import decode_framed
 from enrichkit.functions.numeric import safe_int
 from enrichkit.functions.text import decode_key, first_token, is_comma_only, safe_string
 from enrichkit.functions.time import epoch_millis, format_timestamp
-from enrichkit.sources.registry import load_registry, subject_schemas
+from enrichkit.sources.registry import load_registry
 
 # The nine record fields the job publishes, in output order.
 RECORD_FIELDS = [
@@ -157,10 +157,15 @@ class TopicDecoder:
     @classmethod
     def from_registry(cls, registry: DataFrame, subject: str) -> "TopicDecoder":
         """Every registered version of ``subject``, read as its highest version."""
-        schemas = subject_schemas(registry, subject)
-        versions = {s.schema_id: s.version for s in load_registry(registry, [subject])}
-        latest = max(schemas, key=lambda i: versions[i])
-        return cls(schemas, schemas[latest])
+        found = load_registry(registry, [subject])
+        if not found:
+            raise ValueError(f"subject {subject!r} is not registered")
+        bad = [s for s in found if s.record is None]
+        if bad:
+            raise UnsupportedSchema(f"{subject} version {bad[0].version}: {bad[0].problem}")
+        schemas = {s.schema_id: s.record for s in found}
+        latest = max(found, key=lambda s: s.version)
+        return cls(schemas, latest.record)
 
     def decode(self, df: DataFrame, value: str = "value") -> DataFrame:
         """Adds the reader's fields, ``decode_error`` (kind or null) and ``schema_id``."""
