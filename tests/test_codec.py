@@ -134,3 +134,17 @@ def test_decode_matches_oracle_on_topic(spark, sf01):
         assert r.decode_error == err
         if vals is not None:
             assert tuple(r[f] for f in fields) == tuple(vals.get(f) for f in fields)
+
+
+def test_encoders_agree_on_topic(spark, sf01):
+    from enrichkit.plans import enrichment
+
+    schema = enrichment.output_schema(spark, sf01)
+    enriched = enrichment.enrich_records(spark, sf01)
+    cols = {f.name: F.col(f.name) for f in schema.fields}
+    both = enriched.select(
+        encode_framed(cols, schema, 1057, engine="arrow").alias("a"),
+        encode_framed(cols, schema, 1057, engine="expressions").alias("e"),
+    )
+    assert both.where(~F.col("a").eqNullSafe(F.col("e"))).count() == 0
+    assert both.count() == enriched.count()
