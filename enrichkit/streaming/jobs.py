@@ -130,30 +130,41 @@ class EnrichStream:
         value = encode_framed(cols, self.output_schema, self.output_schema_id)
         return accepted.select(encode_key(F.col("key")).alias("key"), value.alias("value"), F.lit(self.output_topic).alias("topic"))
 
-    def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
-        """Write one micro-batch: published records, rejects with reasons, progress, outcome counts, a summary."""
-        if self.spread:
-            batch = by_topic_partition(batch)
-        batch.persist()
+    def observed(self, outcomes: DataFrame) -> DataFrame:
+        """Outcome counts attached as named metrics, reported for every micro-batch."""
+        reason = F.col("reason")
+        return outcomes.observe(
+            "enrich_outcomes",
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(reason.isNull().cast("bigint")).alias("accepted"),
+            *[F.sum((reason == r).cast("bigint")).alias(r) for r in ops.REASON_ORDER],
+        )
+
+    def write_outcomes(self, out: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
+        """Write one micro-batch of outcomes: published records, rejects, progress, counts, summary."""
+        out.persist()
         try:
-            out = self.outcomes(batch).persist()
-            try:
-                _write_batch(self.published(out.where(F.col("reason").isNull())), outputs.records, batch_id)
-                rejects = out.where(F.col("reason").isNotNull()).select(
-                    "topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason"
-                )
-                _write_batch(rejects, outputs.rejects, batch_id)
-                _write_batch(progress_of(batch), outputs.progress, batch_id)
-                outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
-                _write_batch(out.groupBy(outcome).count(), outputs.metrics, batch_id)
-                _write_batch(batch_summary(out, batch_id), outputs.batches, batch_id)
-            finally:
-                out.unpersist()
+            _write_batch(self.published(out.where(F.col("reason").isNull())), outputs.records, batch_id)
+            rejects = out.where(F.col("reason").isNotNull()).select(
+                "topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason"
+            )
+            _write_batch(rejects, outputs.rejects, batch_id)
+            _write_batch(progress_of(out), outputs.progress, batch_id)
+            outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
+            _write_batch(out.groupBy(outcome).count(), outputs.metrics, batch_id)
+            _write_batch(batch_summary(out, batch_id), outputs.batches, batch_id)
         finally:
-            batch.unpersist()
+            out.unpersist()
+
+    def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
+        """Decode and write one batch of envelopes (the stream does the same per micro-batch)."""
+        self.write_outcomes(self.outcomes(by_topic_partition(batch) if self.spread else batch), batch_id, outputs)
 
     def start(self, envelopes: DataFrame, outputs: StreamOutputs, available_now: bool = True) -> StreamingQuery:
-        writer = envelopes.writeStream.foreachBatch(lambda df, bid: self.process_batch(df, bid, outputs))
+        """Start the job: decode once in the stream, observe outcome counts, write each micro-batch."""
+        stream = by_topic_partition(envelopes) if self.spread else envelopes
+        outcomes = self.observed(self.outcomes(stream))
+        writer = outcomes.writeStream.foreachBatch(lambda df, bid: self.write_outcomes(df, bid, outputs))
         writer = writer.option("checkpointLocation", outputs.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()

@@ -109,3 +109,12 @@ def test_declared_job_sets_violations_aside(spark, sf01):
 
 def test_two_output_isolation_matches_reasons(spark, sf01):
     assert rows(offsets.isolate_errors(spark, sf01)) == rows(enrichment.isolate_errors(spark, sf01))
+
+
+def test_outcomes_are_observed_per_micro_batch(spark, sf01):
+    job = streams.enrich_job(spark, sf01)
+    outputs = jobs.StreamOutputs(tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir")))
+    query = jobs.run_to_completion(job.start(streams.topic_stream(spark, sf01), outputs))
+    metrics = [p["observedMetrics"]["enrich_outcomes"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert sum(m["rows"] for m in metrics) == read_topic(spark, sf01).count()
+    assert sum(m["accepted"] for m in metrics) == enrichment.enrich_records(spark, sf01).count()
