@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from enrichkit.operators import enrich as ops
 from enrichkit.plans.enrichment import DECLARED_OUTPUT_SCHEMA_ID, DEFAULT_JOB, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
 from enrichkit.session import scratch_path
+from enrichkit.sources.sinks import write_archive
 from enrichkit.sources.topic import ENVELOPE_SCHEMA, FEED_SCHEMA, read_archive, table_path
 from enrichkit.streaming import jobs
 from enrichkit.streaming.monitors import hourly_counts_query, read_hourly_counts
@@ -109,7 +110,7 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = enrich_job(spark, tables_dir)
     root = scratch_path(spark, "topic_sink")
     accepted = ops.enrich_records(jobs.by_topic_partition(topic_stream(spark, tables_dir)), job.decoder)
-    jobs.run_to_completion(jobs.stream_to_files(job.published(accepted), f"{root}/out", f"{root}/_checkpoint"))
+    jobs.run_to_completion(write_archive(job.published(accepted), f"{root}/out", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/out").select("key", "value", "topic")
 
 
