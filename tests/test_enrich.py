@@ -88,3 +88,12 @@ def test_outcome_counts_sum_to_rows(spark, sf01):
     counts = monitoring.outcome_counts(spark, sf01).groupBy("topic", "partition").agg(F.sum("records").alias("n"))
     rows = read_topic(spark, sf01).groupBy("topic", "partition").count()
     assert counts.join(rows, ["topic", "partition"]).where(F.col("n") != F.col("count")).count() == 0
+
+
+def test_keyed_output_pairs_records_with_keys(spark, sf01):
+    enriched = enrichment.enrich_records(spark, sf01)
+    keyed = ops.keyed_output(enriched)
+    assert keyed.columns == ["key", "value"]
+    assert keyed.schema["value"].dataType.fieldNames() == [*ops.RECORD_FIELDS, *ops.SOURCE_FIELDS]
+    flat = keyed.select("key", "value.*")
+    assert Counter(tuple(r) for r in flat.collect()) == Counter(tuple(r) for r in enriched.collect())
