@@ -430,6 +430,7 @@ def decode_framed(
     id_col: str = "schema_id",
     fields: list[str] | None = None,
     engine: str = "arrow",
+    on_error: str = "reject",
 ) -> DataFrame:
     """Decode a framed-Avro column into typed columns, one per field.
 
@@ -442,18 +443,24 @@ def decode_framed(
     error kind (null for a decoded value and for a null value); ``id_col`` the
     header's schema id.
 
+    ``on_error="reject"`` (the default) marks undecodable rows with their
+    error kind so they can be set aside; ``on_error="fail"`` stops the query
+    at the first one instead, as a consumer without error handling would.
+
     ``engine="arrow"`` (the default) decodes each Arrow batch with vectorized
     numpy in a scalar Arrow UDF: only the value column travels to Python.
     ``engine="expressions"`` builds the decoder from Column expressions
     alone; it needs no Python worker but generates very large code, so it
     compiles slowly and only runs fast when the JVM compiles huge methods.
     """
+    if on_error not in ("reject", "fail"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     if engine == "expressions":
         out = decode_framed_expressions(df, value, schemas, reader, error_col, id_col)
         if fields is not None:
             names = reader.names if reader is not None else list(writer_field_columns(schemas, F.lit(0)))
             out = out.drop(*[n for n in names if n not in fields])
-        return out
+        return _fail_on_error(out, error_col) if on_error == "fail" else out
     from pyspark.sql.functions import arrow_udf
     from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -487,7 +494,15 @@ def decode_framed(
             if rf.default is not None and lacking:
                 c = F.when(sid.isin(lacking) & err.isNull(), _default_literal(rf.type.kind, rf.default)).otherwise(c)
         cols[name] = c
-    return df.withColumn(tmp, decode(F.col(value))).withColumns(cols).drop(tmp)
+    out = df.withColumn(tmp, decode(F.col(value))).withColumns(cols).drop(tmp)
+    return _fail_on_error(out, error_col) if on_error == "fail" else out
+
+
+def _fail_on_error(df: DataFrame, error_col: str) -> DataFrame:
+    err = F.col(error_col)
+    return df.withColumn(
+        error_col, F.when(err.isNotNull(), F.raise_error(F.concat(F.lit("undecodable value: "), err))).otherwise(err)
+    )
 
 
 def _spark_data_type(kind: str):

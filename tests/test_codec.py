@@ -148,3 +148,12 @@ def test_encoders_agree_on_topic(spark, sf01):
     )
     assert both.where(~F.col("a").eqNullSafe(F.col("e"))).count() == 0
     assert both.count() == enriched.count()
+
+
+def test_fail_mode_stops_at_a_bad_value(spark):
+    schema = parse_record_schema(RAW)
+    good = values_df(spark, [frame_header(258) + RAW_BODY, None])
+    assert decode_framed(good, "value", {258: schema}, on_error="fail").where(F.col("decode_error").isNull()).count() == 2
+    bad = values_df(spark, [frame_header(258) + RAW_BODY, b"\x01\x02"])
+    with pytest.raises(Exception, match="undecodable value: short"):
+        decode_framed(bad, "value", {258: schema}, on_error="fail").collect()
