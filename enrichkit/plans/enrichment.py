@@ -302,7 +302,8 @@ FROM title_topic
 """
 
 DROP_NULL_RECORDS_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM title_topic WHERE value IS NOT NULL
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM title_topic WHERE value IS NOT NULL
 """
 
 ATTACH_SOURCE_METADATA_SQL = f"""

@@ -37,7 +37,7 @@ SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS dist
        count(*) FILTER (WHERE value IS NULL) AS tombstones, count(*) FILTER (WHERE key IS NULL) AS null_keys,
        count(DISTINCT key) AS distinct_keys, coalesce(sum(octet_length(value)), 0) AS value_bytes,
        max(octet_length(value)) AS max_value_bytes, min("offset") AS min_offset, max("offset") AS max_offset,
-       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+       timezone('UTC', min("timestamp")) AS min_timestamp, timezone('UTC', max("timestamp")) AS max_timestamp
 FROM title_topic GROUP BY topic, "partition"
 """
 
@@ -346,7 +346,7 @@ LATE_RECORDS_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" FROM title_topic),
 m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM r)
-SELECT topic, "partition", "offset", "timestamp", prior_max,
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', prior_max) AS prior_max,
        CAST(floor(epoch_us(prior_max) / 1000.0) - floor(epoch_us("timestamp") / 1000.0) AS BIGINT) AS lateness_ms
 FROM m WHERE floor(epoch_us(prior_max) / 1000.0) - floor(epoch_us("timestamp") / 1000.0) > 3600000
 """
@@ -367,7 +367,8 @@ WITH h AS (
   SELECT CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS schema_id, "timestamp", "partition"
   FROM title_topic
   WHERE value IS NOT NULL AND octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00')
-SELECT schema_id, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+SELECT schema_id, count(*) AS records, timezone('UTC', min("timestamp")) AS first_seen,
+       timezone('UTC', max("timestamp")) AS last_seen,
        count(DISTINCT "partition") AS partitions
 FROM h WHERE schema_id NOT IN (SELECT schema_id FROM schema_registry) GROUP BY schema_id
 """

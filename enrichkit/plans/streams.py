@@ -200,11 +200,12 @@ def upsert_title_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): the final state each stream reaches.
 TOPIC_SOURCE_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM title_topic
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType FROM title_topic
 """
 
 DEDUPE_REDELIVERIES_SQL = """
-SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestampType FROM title_topic
+SELECT DISTINCT topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM title_topic
 """
 
 COMMITTED_OFFSETS_SQL = """
