@@ -323,3 +323,36 @@ SELECT topic, "partition", "offset", value."cast" AS cast_text, split_part(coale
        coalesce(regexp_full_match(value."cast", ',+'), false) AS comma_only
 FROM title_feed WHERE value IS NOT NULL
 """
+
+
+def _strict_int_sql(col: str) -> str:
+    """DuckDB expression for the strict year rule, folding Unicode digits with the same table."""
+    from enrichkit.functions.numeric import _decimal_digit_table
+
+    src, dst = _decimal_digit_table()
+    folded = f"translate({col}, '{src}', '{dst}')"
+    return f"coalesce(CASE WHEN regexp_full_match({folded}, '[+-]?[0-9]+') THEN try_cast({folded} AS INTEGER) END, 0)"
+
+
+SAFE_INT_SQL = f"""
+SELECT topic, "partition", "offset", value.release_year AS release_year_text,
+       {_strict_int_sql("value.release_year")} AS release_year
+FROM title_feed WHERE value IS NOT NULL
+"""
+
+_FEED_FIELDS_SQL = f"""coalesce(value.title, '') AS title, split_part(coalesce(value."cast", ''), ',', 1) AS "cast",
+       coalesce(value.country, '') AS country, coalesce(value.date_added, '') AS date_added,
+       {_strict_int_sql("value.release_year")} AS release_year, coalesce(value.rating, '') AS rating,
+       coalesce(value.duration, '') AS duration, coalesce(value.listed_in, '') AS listed_in,
+       coalesce(value.description, '') AS description"""
+
+PROJECT_FIELDS_SQL = f"""
+SELECT topic, "partition", "offset", {_FEED_FIELDS_SQL}
+FROM title_feed WHERE value IS NOT NULL
+"""
+
+ENRICH_DECODED_FEED_SQL = f"""
+SELECT key, {_FEED_FIELDS_SQL}, {_UTC_TEXT} AS source_timestamp, topic AS source_topic,
+       "partition" AS source_partition, "offset" AS source_offset
+FROM title_feed WHERE value IS NOT NULL AND NOT coalesce(regexp_full_match(value."cast", ',+'), false)
+"""

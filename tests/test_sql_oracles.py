@@ -20,6 +20,9 @@ CASES = [
     (enrichment.attach_source_metadata, enrichment.ATTACH_SOURCE_METADATA_SQL),
     (enrichment.safe_string, enrichment.SAFE_STRING_SQL),
     (enrichment.first_token, enrichment.FIRST_TOKEN_SQL),
+    (enrichment.safe_int, enrichment.SAFE_INT_SQL),
+    (enrichment.project_fields, enrichment.PROJECT_FIELDS_SQL),
+    (streams.enrich_decoded_feed, enrichment.ENRICH_DECODED_FEED_SQL),
     (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
     (streams.committed_offsets, streams.COMMITTED_OFFSETS_SQL),
     (streams.topic_source, streams.TOPIC_SOURCE_SQL),
