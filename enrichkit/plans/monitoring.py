@@ -174,12 +174,15 @@ def approx_payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy
 def _registry_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered ids with their subject and version, small enough to broadcast.
 
-    The rows come from :func:`load_registry`, which refuses a registry above
-    its row limit, so the broadcast side has a proven size bound.
+    :func:`load_registry` refuses a registry above its row limit, so the
+    broadcast side has a proven size bound before it is broadcast.
     """
-    rows = {s.schema_id: (s.schema_id, s.subject, s.version) for s in load_registry(read_registry(spark, tables_dir))}
-    table = spark.createDataFrame(list(rows.values()), "schema_id bigint, subject string, version int")
-    return F.broadcast(table)
+    reg = read_registry(spark, tables_dir)
+    load_registry(reg)
+    ids = reg.dropDuplicates(["schema_id"]).select(
+        F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version"
+    )
+    return F.broadcast(ids)
 
 
 def schema_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
