@@ -97,3 +97,32 @@ def test_keyed_output_pairs_records_with_keys(spark, sf01):
     assert keyed.schema["value"].dataType.fieldNames() == [*ops.RECORD_FIELDS, *ops.SOURCE_FIELDS]
     flat = keyed.select("key", "value.*")
     assert Counter(tuple(r) for r in flat.collect()) == Counter(tuple(r) for r in enriched.collect())
+
+
+def test_balancing_leaves_split_inputs_alone(spark, sf01):
+    import tempfile
+
+    from enrichkit.sources.topic import balance_small_input
+
+    folder = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir"))
+    read_topic(spark, sf01, balance=False).repartition(16).write.mode("overwrite").parquet(folder)
+    many = read_archive(spark, folder)
+    assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "RoundRobinPartitioning" not in balance_small_input(many)._jdf.queryExecution().executedPlan().toString()
+    one = read_archive(spark, table_path(sf01, "title_topic"))
+    assert "RoundRobinPartitioning" in balance_small_input(one)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_schema_mismatches_fail_when_planned(spark, sf01):
+    from enrichkit.avro_schema import UnsupportedSchema, parse_record_schema
+
+    feed = read_feed(spark, sf01).withColumn("value", F.col("value").dropFields("country"))
+    with pytest.raises(UnsupportedSchema):
+        ops.project_fields(feed, "value")
+    enriched = enrichment.enrich_records(spark, sf01)
+    missing = parse_record_schema('{"type":"record","name":"M","fields":[{"name":"title","type":"string"},{"name":"extra","type":"string"}]}')
+    with pytest.raises(UnsupportedSchema):
+        ops.conform_to_schema(enriched.select("title"), missing)
+    narrow = parse_record_schema('{"type":"record","name":"M","fields":[{"name":"title","type":"string"}]}')
+    with pytest.raises(UnsupportedSchema):
+        ops.conform_to_schema(enriched.select("title", "cast"), narrow)
