@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.llm.decontamination import contaminated_documents
+from enrichkit.llm.personal_data import KINDS as PERSONAL_KINDS
+from enrichkit.llm.personal_data import labelled_tokens, personal_data_spans, train_crf
 from enrichkit.llm.quality import quality_verdicts
 from enrichkit.llm.secret_scan import KIND_ORDER as SECRET_KINDS
 from enrichkit.llm.secret_scan import secret_spans
 from enrichkit.llm.simhash import simhash_components
 from enrichkit.llm.token_counts import token_counts
+from enrichkit.llm.toxicity import toxicity_scores, train_toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +53,29 @@ def quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document under a lower-casing BPE with 49,000 ids."""
     return token_counts(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on four fifths of the labelled ones."""
+    documents = table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity_scores(documents, model).withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited, with the item and their similarity."""
+    return contaminated_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, IP, card and phone numbers in every document."""
+    documents = table(spark, tables_dir, "documents")
+    found = personal_data_spans(documents, train_crf(labelled_tokens(documents)))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind_no"] == PERSONAL_KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in PERSONAL_KINDS],
+        F.sha2(span_text(F.col("known"), PERSONAL_KINDS), 256).alias("base_sha256"),
+        span_text(F.concat("known", "learnt"), PERSONAL_KINDS).alias("spans"),
+    )

@@ -20,6 +20,9 @@ SLICE_BYTES = 2 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: White space and every other ASCII byte that is neither a letter nor a digit.
+NOT_WORDLIKE = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5  # 5 mod 8, so its powers have the longest period
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -101,15 +104,15 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``; ``first[i]`` to
     ``first[i + 1]`` are the words of row ``i``; ``row`` is each word's row.
+    ``between`` marks the bytes that separate words; ``lower`` takes all
+    letters in lower case, and positions then refer to that text.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
-        self.data, self.offsets = buffer_of(column)
-        if lower:
-            self.data = lower_ascii(self.data)
+    def __init__(self, column: pa.Array, lower: bool = False, between: np.ndarray = SPACE):
+        self.data, self.offsets = buffer_of(pc.utf8_lower(column) if lower else column)
         n = len(self.data)
         inside = np.zeros(n + 2, dtype=bool)
-        np.logical_not(SPACE[self.data], out=inside[1:-1])
+        np.logical_not(between[self.data], out=inside[1:-1])
         begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         edges = self.offsets[1:-1]  # a word ends where its text ends
         joined = edges[inside[edges] & inside[edges + 1]]
