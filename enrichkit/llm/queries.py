@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from enrichkit.llm.decontamination import contaminated_documents
 from enrichkit.llm.personal_data import KINDS as PERSONAL_KINDS
 from enrichkit.llm.personal_data import labelled_tokens, personal_data_spans, train_crf
+from enrichkit.llm.pieces import decode_pieces, encode_pieces
+from enrichkit.llm.pseudo_likelihood import pseudo_likelihoods, train_network
 from enrichkit.llm.quality import quality_verdicts
+from enrichkit.llm.repeats import remove_repeats
 from enrichkit.llm.secret_scan import KIND_ORDER as SECRET_KINDS
 from enrichkit.llm.secret_scan import secret_spans
 from enrichkit.llm.simhash import simhash_components
@@ -79,3 +82,22 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(span_text(F.col("known"), PERSONAL_KINDS), 256).alias("base_sha256"),
         span_text(F.concat("known", "learnt"), PERSONAL_KINDS).alias("spans"),
     )
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every document's words fit their surroundings, by a network trained on all documents."""
+    documents = table(spark, tables_dir, "documents")
+    return pseudo_likelihoods(documents, train_network(documents))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the digest of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(table(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the passages that earlier documents hold."""
+    left = remove_repeats(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -98,6 +98,11 @@ class RangeHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """The hash of every stretch of ``size`` bytes, by its start."""
+        n = max(0, len(self._sums) - size)
+        return mix((self._sums[size : size + n] - self._sums[:n]) * self._back[:n])
+
 
 class Words:
     """The words of every row of a text column.
