@@ -66,7 +66,7 @@ def _first_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with the keys to be compared there.
+    """One row per bucket in use, with the keys to be compared there.
 
     Of a key's documents only the first is sent; later ones are settled here
     and spread over the buckets by document, so a common string makes no
@@ -82,7 +82,9 @@ def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.n
         ends = np.searchsorted(where[own], np.arange(buckets + 1)).astype(np.int32)
         values = ([keys[own].view(np.int64)] if len(columns) == 0 else []) + [docs[own], places[own].astype(np.int32)]
         columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in values]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["bucket", "keys", "docs", "places", "settled_docs", "settled_places"])
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["bucket", "keys", "docs", "places", "settled_docs", "settled_places"])
+    used = np.bincount(np.where(settled, docs % buckets, bucket), minlength=buckets) > 0
+    return rows.filter(pa.array(used))
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -139,17 +141,20 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets_per_partition: int = 8) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", part_bytes: int = 2 << 20) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document.
 
     ``kept`` has the bytes that remain once every byte is removed that lies
     in a string of 50 bytes which also starts in a document with a smaller
     id; they may cut through a character. Matches don't cross documents, null
     texts count as empty, and repeated rows with one id as one document.
+    Documents are handled in groups of about ``part_bytes`` of text, and the
+    phrases of twice as much text are compared at once, whatever the number
+    of shuffle partitions.
     """
-    spark = documents.sparkSession
-    buckets = buckets_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    parts = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes + 1
+    buckets = parts // 2 + 1
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +203,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.table({name: pa.array([r[k] for r in out], kind) for k, (name, kind) in enumerate(RESULT.items())})
 
     def by_bucket(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).groupBy("part")
+        return frame.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("part")
 
     marks = cut_lineage(rows.mapInArrow(parse, PARCEL).groupBy("bucket").applyInArrow(judge_phrases, MARK), "repeat-marks")
     doubtful = by_bucket(rows).cogroup(by_bucket(marks.where(F.col("kind") == DOUBTFUL))).applyInArrow(strings, PARCEL)
