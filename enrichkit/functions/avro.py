@@ -477,6 +477,7 @@ def decode_framed(
     def decode(values):
         return avro_arrow.decode_batch(values, frozen, out_fields)
 
+    decode = decode.asNondeterministic()  # else a filter on its result decodes a second time
     tmp = "_decoded"
     sid = F.col(f"{tmp}._schema_id")
     err = F.col(f"{tmp}._error")

@@ -141,23 +141,27 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_idempotent_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched records merged per batch on topic coordinates, so each record appears once."""
-    decoder = topic_decoder(spark, tables_dir)
     root = scratch_path(spark, "enrich_idempotent_sink")
+    return merge_enriched(topic_stream(spark, tables_dir), topic_decoder(spark, tables_dir), f"{root}/table", f"{root}/_checkpoint")
+
+
+def merge_enriched(envelopes: DataFrame, decoder: ops.TopicDecoder, table: str, checkpoint: str) -> DataFrame:
+    """Merge a stream's enriched records into ``table``; running again on the same input adds nothing."""
+    spark = envelopes.sparkSession
     coords = ["source_topic", "source_partition", "source_offset"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         enriched = ops.enrich_records(batch, decoder)
-        jobs.merge_unique_by_coordinates(enriched, f"{root}/table", batch_id, coords, spark)
+        jobs.merge_unique_by_coordinates(enriched, table, jobs.query_id(batch), batch_id, coords, spark)
 
     query = (
-        topic_stream(spark, tables_dir)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{root}/_checkpoint")
+        envelopes.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     jobs.run_to_completion(query)
-    return jobs.read_batches(spark, f"{root}/table").select(*ops.ENRICHED_COLUMNS)
+    return jobs.read_merged(spark, table).select(*ops.ENRICHED_COLUMNS)
 
 
 def enrich_decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

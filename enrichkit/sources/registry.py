@@ -2,8 +2,7 @@
 
 The registry is metadata: a handful of rows per subject.  The record codec
 needs the schemas as plan-time constants, so they are collected to the driver
-here, once per query, behind an explicit row limit so that a mistaken path
-(say, a data table) fails fast instead of pulling data to the driver.
+here, once per query, for the subjects it needs.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 
 from enrichkit.avro_schema import RecordSchema, UnsupportedSchema, parse_record_schema
 
-# A registry holding more rows than this is almost certainly not a registry.
-MAX_REGISTRY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -34,9 +30,7 @@ def load_registry(registry: DataFrame, subjects: list[str] | None = None) -> lis
     df = registry.select("subject", "version", "schema_id", "schema").dropDuplicates(["subject", "version"])
     if subjects is not None:
         df = df.where(F.col("subject").isin(subjects))
-    rows = df.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"registry has more than {MAX_REGISTRY_ROWS} rows")
+    rows = df.collect()
     out = []
     for r in rows:
         try:
@@ -58,17 +52,8 @@ def subject_schemas(registry: DataFrame, subject: str) -> dict[int, RecordSchema
     return {s.schema_id: s.record for s in found}
 
 
-def latest_schema(registry: DataFrame, subject: str) -> tuple[int, RecordSchema]:
-    """The id and schema of a subject's highest version."""
-    found = [s for s in load_registry(registry, [subject]) if s.record is not None]
-    if not found:
-        raise ValueError(f"subject {subject!r} has no usable version")
-    top = max(found, key=lambda s: s.version)
-    return top.schema_id, top.record
-
-
 def schema_by_id(registry: DataFrame, schema_id: int) -> RecordSchema:
-    for s in load_registry(registry):
+    for s in load_registry(registry.where(F.col("schema_id") == schema_id)):
         if s.schema_id == schema_id:
             if s.record is None:
                 raise UnsupportedSchema(s.problem)
@@ -79,7 +64,3 @@ def schema_by_id(registry: DataFrame, schema_id: int) -> RecordSchema:
 def all_decodable_schemas(registry: DataFrame) -> dict[int, RecordSchema]:
     """Every registered schema the codec can decode, by id."""
     return {s.schema_id: s.record for s in load_registry(registry) if s.record is not None}
-
-
-def registered_ids(registry: DataFrame) -> list[int]:
-    return sorted({s.schema_id for s in load_registry(registry)})

@@ -83,6 +83,10 @@ GROUP_OFFSETS_SCHEMA = StructType(
 )
 
 
+#: File streams ignore files older than this, counted from the newest; copied archives keep old times.
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -102,7 +106,7 @@ def read_archive(
     not yet committed.
     """
     if streaming:
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if _is_file(spark, path):
@@ -133,7 +137,7 @@ def read_kafka(
 
     Starts at the earliest offset on a first run, as a fresh consumer group
     does; a restarted query resumes from its checkpoint.  ``starting_offsets``
-    also takes Spark's per-partition JSON, which :func:`enrichkit.operators.offsets.starting_offsets_json`
+    also takes Spark's per-partition JSON, which :func:`enrichkit.plans.offsets.starting_offsets_json`
     builds from a group's commits.
     """
     reader = spark.readStream if streaming else spark.read
@@ -142,41 +146,20 @@ def read_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
-def balance_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's cores when its scan has fewer splits.
-
-    A Parquet row group cannot be split, so a small archive written as one
-    row group is read by a single task however many cores wait.  Such an
-    input is redistributed round-robin (a shuffle of a small table).  A large
-    archive already has many splits and is returned untouched, so this never
-    shuffles big data.  Only for batch queries that do not depend on the order
-    of records within a partition.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_topic(spark: SparkSession, tables_dir: str, streaming: bool = False, balance: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """The archived raw topic (``title_topic``) of a folder of tables."""
-    df = read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, streaming)
-    return balance_small_input(df) if balance else df
+    return read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, streaming)
 
 
-def read_feed(spark: SparkSession, tables_dir: str, streaming: bool = False, balance: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """The archived decoded feed (``title_feed``) of a folder of tables."""
-    df = read_archive(spark, table_path(tables_dir, "title_feed"), FEED_SCHEMA, streaming)
-    return balance_small_input(df) if balance else df
+    return read_archive(spark, table_path(tables_dir, "title_feed"), FEED_SCHEMA, streaming)
 
 
 def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:

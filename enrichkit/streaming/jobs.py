@@ -29,7 +29,7 @@ from enrichkit.avro_schema import RecordSchema
 from enrichkit.functions.avro import decode_framed, encode_framed
 from enrichkit.functions.text import encode_key
 from enrichkit.operators import enrich as ops
-from enrichkit.sources.topic import ENVELOPE_SCHEMA
+from enrichkit.sources.topic import ENVELOPE_SCHEMA, MAX_FILE_AGE
 
 
 @dataclass
@@ -208,30 +208,41 @@ def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: lis
 
 
 def merge_unique_by_coordinates(
-    batch: DataFrame, table_path: str, batch_id: int, coords: list[str], spark: SparkSession
+    batch: DataFrame, table_path: str, run_id: str, batch_id: int, coords: list[str], spark: SparkSession
 ) -> None:
     """Merge a batch into a table keyed by topic coordinates: rows already present are skipped.
 
     The batch is collapsed on ``coords`` and anti-joined with the table's
     rows; only new rows are written, into the batch's own folder (replaced if
-    the batch is replayed).  The table is partitioned by topic and partition,
-    and only the partitions the batch touches are read.
+    the batch is replayed).  Folders are named by ``run_id`` too, which must
+    stay the same for as long as a checkpoint is used: a later run over the
+    same input starts counting batches anew and must not replace earlier rows.
     """
     fresh = batch.dropDuplicates(coords)
     try:
-        existing = read_batches(spark, table_path)
+        existing = read_merged(spark, table_path)
         touched = fresh.select(coords[0], coords[1]).distinct()
-        existing = existing.where(F.col("batch_id") != batch_id).join(touched, [coords[0], coords[1]], "left_semi")
+        existing = existing.where((F.col("run_id") != run_id) | (F.col("batch_id") != batch_id)).join(touched, [coords[0], coords[1]], "left_semi")
         fresh = fresh.join(existing.select(*coords), coords, "left_anti")
     except Exception as e:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
-    _write_batch(fresh, table_path, batch_id)
+    _write_batch(fresh, f"{table_path}/run_id={run_id}", batch_id)
+
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that all runs have merged into a table."""
+    return spark.read.option("basePath", table_path).parquet(f"{table_path}/run_id=*/batch_id=*")
+
+
+def query_id(batch: DataFrame) -> str:
+    """Within ``foreachBatch``, the id that the query's checkpoint keeps across restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """An archived topic folder as a stream with the declared envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

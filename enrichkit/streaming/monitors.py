@@ -23,22 +23,16 @@ def hourly_counts_query(
     feed_stream: DataFrame,
     root: str,
     available_now: bool = True,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Tumbling one-hour windows per topic, counted per key in the state store.
 
     The streaming aggregation keys its state by (topic, hour, key), so exact
     distinct keys per hour follow from the state rows without collecting key
     sets.  No watermark is set because every row must count however late it
-    arrives.  ``max_lateness`` (for example ``"2 days"``) sets an event-time
-    watermark instead: the state of hours older than the watermark is
-    dropped, which bounds the state store, and rows arriving later than that
-    are no longer counted.
+    arrives.
     Each batch's updated state rows are written to the batch's own folder.
     """
     events = keyed_events(topic_stream, feed_stream)
-    if max_lateness is not None:
-        events = events.withWatermark("timestamp", max_lateness)
     agg = events.groupBy("topic", F.window("timestamp", "1 hour").alias("w"), "key_bytes").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("is_delete").cast("bigint")).alias("tombstones")
     )

@@ -18,7 +18,7 @@ def tables(request, data_root):
 def candidates(spark, d):
     texts = {s.schema_id: s.text for s in load_registry(read_registry(spark, d), ["title-events-value"])}
     out = []
-    for r in read_topic(spark, d, balance=False).collect():
+    for r in read_topic(spark, d).collect():
         row = r.asDict()
         if row["key"] is None:
             continue
@@ -87,7 +87,7 @@ def test_change_history(spark, tables, width):
 def test_producer_retries(spark, tables):
     texts = {s.schema_id: s.text for s in load_registry(read_registry(spark, tables), ["title-events-value"])}
     unique = {}
-    for r in read_topic(spark, tables, balance=False).collect():
+    for r in read_topic(spark, tables).collect():
         unique[(r.topic, r.partition, r.offset)] = r.asDict()
     by_key = defaultdict(list)
     for row in unique.values():

@@ -24,7 +24,7 @@ READER = (
     '{"type":"record","name":"Movie","fields":[{"name":"title","type":"string"},'
     '{"name":"cast","type":["null","string"]},{"name":"description","type":["null","string"],"default":null}]}'
 )
-RAW_BODY = bytes.fromhex("024102064232430000c81f00000000".replace("4232", "422c"))
+RAW_BODY = bytes.fromhex("02410206422c430000c81f00000000")
 
 
 def values_df(spark, values):

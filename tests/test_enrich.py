@@ -23,7 +23,7 @@ def tables(request, data_root):
 
 def expected_topic(spark, d):
     texts = schema_texts(spark, d)
-    rows = read_topic(spark, d, balance=False).collect()
+    rows = read_topic(spark, d).collect()
     return [ref.topic_outcome(r.asDict(), texts) for r in rows], rows
 
 
@@ -42,7 +42,7 @@ def test_isolate_errors_reasons(spark, tables):
 
 
 def test_feed_matches_oracle(spark, tables):
-    rows = read_feed(spark, tables, balance=False).collect()
+    rows = read_feed(spark, tables).collect()
     want = Counter(o for reason, o in (ref.feed_outcome(r.asDict()) for r in rows) if reason is None)
     got = Counter(tuple(r) for r in enrichment.enrich_decoded_feed_batch(spark, tables).collect())
     assert got == want
@@ -99,20 +99,6 @@ def test_keyed_output_pairs_records_with_keys(spark, sf01):
     assert Counter(tuple(r) for r in flat.collect()) == Counter(tuple(r) for r in enriched.collect())
 
 
-def test_balancing_leaves_split_inputs_alone(spark, sf01):
-    import tempfile
-
-    from enrichkit.sources.topic import balance_small_input
-
-    folder = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir"))
-    read_topic(spark, sf01, balance=False).repartition(16).write.mode("overwrite").parquet(folder)
-    many = read_archive(spark, folder)
-    assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "RoundRobinPartitioning" not in balance_small_input(many)._jdf.queryExecution().executedPlan().toString()
-    one = read_archive(spark, table_path(sf01, "title_topic"))
-    assert "RoundRobinPartitioning" in balance_small_input(one)._jdf.queryExecution().executedPlan().toString()
-
-
 def test_schema_mismatches_fail_when_planned(spark, sf01):
     from enrichkit.avro_schema import UnsupportedSchema, parse_record_schema
 

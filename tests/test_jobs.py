@@ -1,17 +1,22 @@
 """Replays, resumes, archiving and the sink, checked against the rows they must hold."""
 
+import glob
+import os
+import tempfile
 from collections import Counter
 
 import reference_rules as ref
 from enrichkit.functions.avro import decode_framed
 from enrichkit.plans import enrichment, offsets, streams
+from enrichkit.session import scratch_path
 from enrichkit.sources.registry import load_registry
 from enrichkit.sources.topic import read_group_offsets, read_registry, read_topic
+from enrichkit.streaming.jobs import envelope_stream, stream_to_files
 
 
 def outcomes(spark, d):
     texts = {s.schema_id: s.text for s in load_registry(read_registry(spark, d), ["title-events-value"])}
-    return [(r.asDict(), ref.topic_outcome(r.asDict(), texts)) for r in read_topic(spark, d, balance=False).collect()]
+    return [(r.asDict(), ref.topic_outcome(r.asDict(), texts)) for r in read_topic(spark, d).collect()]
 
 
 def test_resume_from_group_offsets(spark, sf01):
@@ -73,3 +78,35 @@ def test_stream_batch_latency_accounts_for_every_row(spark, sf01):
     assert sum(b.input_rows for b in batches) == read_topic(spark, sf01).count()
     assert sum(b.published for b in batches) == enrichment.enrich_records(spark, sf01).count()
     assert all(b.lag_max_ms >= b.lag_p50_ms >= 0 for b in batches)
+
+
+def test_merging_again_in_other_batches_loses_and_adds_nothing(spark, sf001):
+    root = f"{scratch_path(spark, 'merge-twice')}"
+    decoder = streams.topic_decoder(spark, sf001)
+    read_topic(spark, sf001).repartition(5, "offset").write.parquet(f"{root}/topic")
+    results = []
+    for run, files in enumerate((1, 3)):
+        stream = envelope_stream(spark, f"{root}/topic", max_files_per_trigger=files)
+        table = streams.merge_enriched(stream, decoder, f"{root}/table", f"{root}/checkpoint{run}")
+        results.append(sorted(map(tuple, table.collect()), key=str))
+    want = {tuple(r) for r in enrichment.enrich_records(spark, sf001).collect()}
+    assert results[0] == results[1] and set(results[0]) == want and len(results[0]) == len(want)
+
+
+def test_a_restart_reads_files_with_old_times(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="old-files-")
+    checkpoint, out = f"{folder}/_checkpoint", f"{folder}/out"
+    read_topic(spark, sf001).limit(100).coalesce(1).write.parquet(f"{folder}/topic")
+    jobs_seen = []
+    for _ in range(2):
+        stream_to_files(envelope_stream(spark, f"{folder}/topic"), out, checkpoint).awaitTermination()
+        jobs_seen.append(spark.read.parquet(out).count())
+        read_topic(spark, sf001).limit(50).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        newest = max(glob.glob(f"{folder}/topic/*.parquet"), key=os.path.getmtime)
+        os.utime(newest, (1.5e9, 1.5e9))
+    assert jobs_seen == [100, 150]
+
+
+def test_values_are_decoded_once(spark, sf001):
+    plan = enrichment.enrich_records(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

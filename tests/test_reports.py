@@ -19,7 +19,7 @@ def tables(request, data_root):
 
 @pytest.fixture(scope="module")
 def topic_rows(spark, tables):
-    return [r.asDict() for r in read_topic(spark, tables, balance=False).collect()]
+    return [r.asDict() for r in read_topic(spark, tables).collect()]
 
 
 def texts(spark, d, subject="title-events-value"):
@@ -117,7 +117,7 @@ def test_hourly_reject_rate_and_audit(spark, tables, topic_rows):
     }
     got = {r.window_start: (r.records, r.rejected, r.decode_errors, r.reject_rate) for r in monitoring.hourly_reject_rate(spark, tables).collect()}
     assert got == want
-    for r in read_feed(spark, tables, balance=False).collect():
+    for r in read_feed(spark, tables).collect():
         row = r.asDict()
         reason, _ = ref.feed_outcome(row)
         year = row["value"]["release_year"] if row["value"] is not None else None
@@ -138,7 +138,7 @@ def test_default_fill_profile(spark, tables, topic_rows):
         records[r["topic"]] += 1
         for f in ref.FIELDS:
             counts[r["topic"]][f] += vals.get(f) is None
-    for r in read_feed(spark, tables, balance=False).collect():
+    for r in read_feed(spark, tables).collect():
         row = r.asDict()
         reason, _ = ref.feed_outcome(row)
         if reason is not None:

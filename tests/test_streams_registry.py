@@ -40,7 +40,7 @@ def test_replayed_batch_changes_nothing(spark, sf01):
     job = streams.enrich_job(spark, sf01)
     root = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
     outputs = jobs.StreamOutputs(root)
-    batch = read_topic(spark, sf01, balance=False)
+    batch = read_topic(spark, sf01)
     job.process_batch(batch, 0, outputs)
     once = rows(job.read_published(spark, outputs))
     job.process_batch(batch, 0, outputs)
