@@ -15,7 +15,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -224,10 +223,15 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
             pairs = pa.array([[[*a, *b] for a, b in chunk_of(row).transfer()] for row in rows], pa.list_(pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pairs], ["doc_id", "chunk", "pairs"])
 
-    def scan(found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("chunk")
-        states = boundary_states([{((a, b), (c, d)) for a, b, c, d in pairs} for pairs in found["pairs"]])
-        return pd.DataFrame({"doc_id": found["doc_id"], "chunk": found["chunk"], "states": [[*a, *b] for a, b in states]})
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                rows = []
+                for document in batch.slice(start, 100).to_pylist():
+                    matrices = document["matrices"]
+                    states = boundary_states([{((a, b), (c, d)) for a, b, c, d in m["pairs"]} for m in matrices])
+                    rows += [{"doc_id": document["doc_id"], "chunk": m["chunk"], "states": [*a, *b]} for m, (a, b) in zip(matrices, states, strict=True)]
+                yield pa.RecordBatch.from_pylist(rows, STATES)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,7 +240,9 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
 
     short = rows.where(F.length("text") <= chunk_chars).mapInArrow(whole, "doc_id long, ids array<int>")
     chunks = rows.where(F.length("text") > chunk_chars).mapInArrow(cut, CHUNK).repartition("doc_id", "chunk")
-    states = chunks.mapInArrow(transfers, "doc_id long, chunk int, pairs array<array<int>>").groupBy("doc_id").applyInPandas(scan, "doc_id long, chunk int, states array<int>")
+    matrices = chunks.mapInArrow(transfers, "doc_id long, chunk int, pairs array<array<int>>")
+    by_document = matrices.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "pairs"))).alias("matrices"))
+    states = by_document.mapInArrow(scan, "doc_id long, chunk int, states array<int>")
     traced = chunks.join(states, ["doc_id", "chunk"]).mapInArrow(trace, "doc_id long, chunk int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     long = traced.groupBy("doc_id").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids"))
@@ -244,6 +250,7 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
 
 
 CHUNKS = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("before", pa.string()), ("body", pa.string()), ("after", pa.string())])
+STATES = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("states", pa.list_(pa.int32()))])
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
