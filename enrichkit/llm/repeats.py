@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,14 @@ def _first_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, begins, np.repeat(least, np.diff(np.append(begins, len(keys))))
 
 
+def _steps(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sorted stretches as differences, which take far less room in a shuffle."""
+    steps = np.diff(values, prepend=0)
+    begins = begins[begins < len(values)]
+    steps[begins] = values[begins]
+    return steps
+
+
 def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket in use, with the keys to be compared there.
 
@@ -78,9 +87,9 @@ def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.n
     columns = []
     for chosen, where in ((~settled, bucket), (settled, docs % buckets)):
         own = np.flatnonzero(chosen)
-        own = own[np.argsort(where[own], kind="stable")]
+        own = own[np.lexsort((docs[own], where[own]))]
         ends = np.searchsorted(where[own], np.arange(buckets + 1)).astype(np.int32)
-        values = ([keys[own].view(np.int64)] if len(columns) == 0 else []) + [docs[own], places[own].astype(np.int32)]
+        values = ([keys[own].view(np.int64)] if len(columns) == 0 else []) + [_steps(docs[own], ends), places[own].astype(np.int32)]
         columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in values]
     rows = pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["bucket", "keys", "docs", "places", "settled_docs", "settled_places"])
     used = np.bincount(np.where(settled, docs % buckets, bucket), minlength=buckets) > 0
@@ -91,6 +100,16 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([np.asarray(c.flatten()) for c in table.column(name).chunks] or [np.zeros(0, np.int64)])
 
 
+def _flat_steps(table: pa.Table, name: str) -> np.ndarray:
+    """The values that ``_steps`` turned into differences, of all rows."""
+    found = [np.zeros(0, np.int64)]
+    for chunk in table.column(name).chunks:
+        sums = np.cumsum(np.append(0, np.asarray(chunk.flatten())))
+        sizes = pc.list_value_length(chunk).to_numpy(zero_copy_only=False)
+        found.append(sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes))
+    return np.concatenate(found)
+
+
 def _marks(*groups: tuple[np.ndarray, np.ndarray, int]) -> pa.Table:
     docs, places = (np.concatenate([g[k] for g in groups]) for k in (0, 1))
     kind = np.repeat(np.array([g[2] for g in groups], np.int8), [len(g[0]) for g in groups])
@@ -99,7 +118,7 @@ def _marks(*groups: tuple[np.ndarray, np.ndarray, int]) -> pa.Table:
 
 def judge_phrases(table: pa.Table) -> pa.Table:
     """Marks for the phrases of one bucket; a key is a trigger's hash above a phrase's hash."""
-    keys, docs, places = (_flat(table, c) for c in ("keys", "docs", "places"))
+    keys, docs, places = _flat(table, "keys"), _flat_steps(table, "docs"), _flat(table, "places")
     order, begins, least = _first_docs(keys, docs)
     docs, places, trigger = docs[order], places[order], keys[order] >> 32
     repeated = docs > least
@@ -109,16 +128,16 @@ def judge_phrases(table: pa.Table) -> pa.Table:
         sizes = np.diff(np.append(opens, len(docs)))
         several = np.minimum.reduceat(least, opens) < np.maximum.reduceat(least, opens)  # phrases first seen in different documents
         doubtful = np.repeat(several, sizes) & ~repeated
-    settled = (_flat(table, "settled_docs"), _flat(table, "settled_places"), PHRASE)
+    settled = (_flat_steps(table, "settled_docs"), _flat(table, "settled_places"), PHRASE)
     return _marks((docs[repeated], places[repeated], PHRASE), (docs[doubtful], places[doubtful], DOUBTFUL), settled)
 
 
 def judge_strings(table: pa.Table) -> pa.Table:
     """Marks for the strings of one bucket that an earlier document holds."""
-    keys, docs, places = (_flat(table, c) for c in ("keys", "docs", "places"))
+    keys, docs, places = _flat(table, "keys"), _flat_steps(table, "docs"), _flat(table, "places")
     order, _, least = _first_docs(keys, docs)
     repeated = docs[order] > least
-    return _marks((docs[order][repeated], places[order][repeated], STRING), (_flat(table, "settled_docs"), _flat(table, "settled_places"), STRING))
+    return _marks((docs[order][repeated], places[order][repeated], STRING), (_flat_steps(table, "settled_docs"), _flat(table, "settled_places"), STRING))
 
 
 def _placed_phrases(text: pa.Table, marks: pa.Table):
