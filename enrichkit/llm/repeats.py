@@ -184,9 +184,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                 first, last, trigger = phrases(data, offsets, hashes)
                 row = np.searchsorted(offsets, first, side="right") - 1
                 key = (trigger & np.uint64(0xFFFFFFFF00000000)) | (hashes(first, last + LENGTH) >> np.uint64(32))
-                found.append((key, (trigger % np.uint64(buckets)).astype(np.int64), part.column("doc_id").to_numpy()[row], first - offsets[row]))
+                found.append((key, (trigger % np.uint64(buckets)).astype(np.int32), part.column("doc_id").to_numpy()[row], (first - offsets[row]).astype(np.int32)))
             if found:
-                yield parcels(*map(np.concatenate, zip(*found, strict=True)), buckets)
+                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                found.clear()  # the copies are large
+                yield parcels(*columns, buckets)
 
     def strings(text: pa.Table, marks: pa.Table) -> pa.Table:
         text, data, offsets, _, row, place = _placed_phrases(text, marks)
