@@ -1,7 +1,7 @@
 """Benchmark items found in training documents, edited copies included.
 
-Rare word n-grams of the items are the seeds that join passages of documents
-to items; a Smith-Waterman alignment of words then scores each pair.
+The word n-grams of the items are the seeds that join passages of documents to
+items; a Smith-Waterman alignment of words then scores each pair.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.text import NOT_WORDLIKE, Words, ngrams, slices
@@ -110,16 +110,9 @@ def seeded_passages(documents: DataFrame, bits: np.ndarray, sizes: list[int], re
     return documents.mapInArrow(run, "doc_id long, passage long, words array<long>, grams array<long>")
 
 
-def rare_seeds(items: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """``gram, item_id``: of every ``window`` successive n-grams of an item, the one rarest in the corpus.
-
-    However common an item is, it keeps seeds all along its text.
-    """
-    counts = passages.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    placed = items.select("item_id", F.posexplode("grams").alias("at", "gram"))
-    rarity = placed.join(counts, "gram", "left").select("item_id", "at", "gram", F.struct(F.coalesce("count", F.lit(0)), "gram").alias("rarity"))
-    ahead = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, window - 1)
-    return rarity.select("item_id", F.min("rarity").over(ahead).alias("least")).select("item_id", "least.gram").distinct()
+def may_reach(passage: np.ndarray, item: np.ndarray, min_similarity: float) -> bool:
+    """Whether the passage holds enough of the item's words for this similarity, in whatever order."""
+    return np.isin(item, passage).sum() >= min_similarity * len(item)
 
 
 def smith_waterman(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -147,14 +140,13 @@ def contaminated_documents(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
     seed_words: int = 4,
-    window: int = 3,
     min_similarity: float = 0.5,
 ) -> DataFrame:
     """``doc_id, item_id, similarity`` of every document that holds a copy of a benchmark item.
 
     The similarity is the alignment's score over that of a verbatim copy.
     Case and ASCII punctuation don't count. An edited copy is found if it
-    keeps ``seed_words + window - 1`` successive words of the item somewhere.
+    keeps ``seed_words`` successive words of the item somewhere.
     Items and documents without words match nothing; repeated rows give one
     row for each pair of ids.
     """
@@ -163,14 +155,19 @@ def contaminated_documents(
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     reach = int(1.25 * (shape.longest or 0)) + 1
     passages = cut_lineage(seeded_passages(rows, gram_filter(items), sorted(shape.sizes) or [seed_words], reach), "seeded-passages")
-    hits = passages.select("doc_id", "passage", F.explode("grams").alias("gram")).join(rare_seeds(items, passages, window), "gram")
-    pairs = hits.groupBy("doc_id", "passage", "item_id").agg(F.count("*").alias("seeds"))
+    seeds = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
+    hits = passages.select("doc_id", "passage", F.explode(F.array_distinct("grams")).alias("gram")).join(seeds, "gram")
+    pairs = hits.select("doc_id", "passage", "item_id").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 words, of = ([np.asarray(x.values) for x in part.column(c)] for c in ("words", "item_words"))
+                able = [i for i in range(len(part)) if may_reach(words[i], of[i], min_similarity)]
+                if not able:
+                    continue
+                part, words, of = part.take(pa.array(able)), [words[i] for i in able], [of[i] for i in able]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("item_id"), pa.array(smith_waterman(words, of))], ["doc_id", "item_id", "similarity"])
 
     named = items.select("item_id", F.col("words").alias("item_words"))

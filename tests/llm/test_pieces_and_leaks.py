@@ -37,3 +37,12 @@ def test_copied_and_edited_items_are_found_and_clean_texts_left(spark):
     assert got[at, 0] == 1 and 0.5 < got[at + 1, 2] < 1
     assert contaminated_documents(documents(spark, texts), benchmark.limit(0)).count() == 0
     assert contaminated_documents(documents(spark, texts).limit(0), benchmark).count() == 0
+
+
+def test_copies_with_every_sixth_word_changed_are_found(spark):
+    items = [prose(700 + i, 30) for i in range(8)]
+    edited = [" ".join("changed" if k % 6 == i % 6 else w for k, w in enumerate(item.split(" "))) for i, item in enumerate(items)]
+    texts = [f"{prose(i, 40)} {text} {prose(50 + i, 40)}" for i, text in enumerate(edited)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contaminated_documents(documents(spark, texts), benchmark).collect()}
+    assert got == {(i, i) for i in range(8)}
