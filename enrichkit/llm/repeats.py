@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from enrichkit.session import cut_lineage
 #: A repeat has at least so many bytes; a trigger is a stretch of TRIGGER bytes.
 LENGTH, TRIGGER = 50, 24
 
-PARCEL = "bucket int, keys array<long>, docs array<long>, places array<int>, settled_docs array<long>, settled_places array<int>"
+PARCEL = "bucket int, keys array<long>, triggers array<int>, docs binary, places binary, settled_docs binary, settled_places binary"
 MARK = "doc_id long, place int, kind byte"
 #: What a mark says of a place: the phrase there is a repeat, may hold repeats, or one string there is a repeat.
 PHRASE, DOUBTFUL, STRING = 0, 1, 2
@@ -58,12 +57,20 @@ def phrases(data: np.ndarray, offsets: np.ndarray, hashes: RangeHash) -> tuple[n
     return starts[at], starts[np.append(at[1:], total) - 1], rolling[trigger[at]]
 
 
-def _first_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order by key, where each key begins in it, and each entry's least document of its key, in that order."""
-    order = np.argsort(keys, kind="stable")
-    begins = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, np.int64)
-    least = np.minimum.reduceat(docs[order], begins) if len(keys) else docs
-    return order, begins, np.repeat(least, np.diff(np.append(begins, len(keys))))
+def _short(trigger: np.ndarray) -> np.ndarray:
+    """Half of a trigger's hash: enough beside the whole hash of the bytes around it."""
+    return (trigger >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _first_docs(keys: np.ndarray, triggers: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by trigger and key, and the least document of each entry's trigger and key, in that order."""
+    order = np.lexsort((keys, triggers))
+    if not len(keys):
+        return order, docs
+    key, trigger = keys[order], triggers[order]
+    begins = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (trigger[1:] != trigger[:-1])))
+    least = np.minimum.reduceat(docs[order], begins)
+    return order, np.repeat(least, np.diff(np.append(begins, len(keys))))
 
 
 def _steps(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -74,14 +81,45 @@ def _steps(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return steps
 
 
-def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _byte_places(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the numbers of stretches that end at ``ends[1:]``: each one's stretch begin, rank in it, and its length."""
+    sizes = np.diff(ends)
+    begin = np.repeat(ends[:-1], sizes)
+    return begin, np.arange(ends[-1]) - begin, np.repeat(sizes, sizes)
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each stretch as bytes, the lowest of all its numbers first, then the second ones, and so on.
+
+    The high bytes of small numbers then are long runs of zeros, which a shuffle compresses to almost nothing.
+    """
+    width, (begin, rank, size) = values.itemsize, _byte_places(ends.astype(np.int64))
+    out, parts = np.empty(len(values) * width, np.uint8), values.view(np.uint8).reshape(-1, width)
+    for k in range(width):
+        out[begin * width + k * size + rank] = parts[:, k]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(out)])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``_packed`` turned into bytes, and the ends of their stretches."""
+    width = np.dtype(kind).itemsize
+    data, offsets = buffer_of(column)
+    ends = offsets // width
+    begin, rank, size = _byte_places(ends)
+    parts = np.empty((len(begin), width), np.uint8)
+    for k in range(width):
+        parts[:, k] = data[begin * width + k * size + rank]
+    return parts.reshape(-1).view(kind), ends
+
+
+def parcels(keys: np.ndarray, triggers: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket in use, with the keys to be compared there.
 
     Of a key's documents only the first is sent; later ones are settled here
     and spread over the buckets by document, so a common string makes no
     bucket heavy.
     """
-    order, _, least = _first_docs(keys, docs)
+    order, least = _first_docs(keys, triggers, docs)
     settled = np.empty(len(keys), dtype=bool)
     settled[order] = docs[order] > least
     columns = []
@@ -89,24 +127,29 @@ def parcels(keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.n
         own = np.flatnonzero(chosen)
         own = own[np.lexsort((docs[own], where[own]))]
         ends = np.searchsorted(where[own], np.arange(buckets + 1)).astype(np.int32)
-        values = ([keys[own].view(np.int64)] if len(columns) == 0 else []) + [_steps(docs[own], ends), places[own].astype(np.int32)]
-        columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in values]
-    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["bucket", "keys", "docs", "places", "settled_docs", "settled_places"])
+        hashes = [keys[own].view(np.int64), triggers[own]] if len(columns) == 0 else []
+        columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in hashes]
+        columns += [_packed(v, ends) for v in (_steps(docs[own], ends), places[own].astype(np.int32))]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["bucket", "keys", "triggers", "docs", "places", "settled_docs", "settled_places"])
     used = np.bincount(np.where(settled, docs % buckets, bucket), minlength=buckets) > 0
     return rows.filter(pa.array(used))
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.asarray(c.flatten()) for c in table.column(name).chunks] or [np.zeros(0, np.int64)])
+def _hashes(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[np.asarray(c.flatten()) for c in table.column(name).chunks]])
+
 
+def _places(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int32), *[_unpacked(c, np.int32)[0] for c in table.column(name).chunks]])
 
-def _flat_steps(table: pa.Table, name: str) -> np.ndarray:
-    """The values that ``_steps`` turned into differences, of all rows."""
+
+def _docs(table: pa.Table, name: str) -> np.ndarray:
+    """The documents that ``_steps`` turned into differences, of all rows."""
     found = [np.zeros(0, np.int64)]
     for chunk in table.column(name).chunks:
-        sums = np.cumsum(np.append(0, np.asarray(chunk.flatten())))
-        sizes = pc.list_value_length(chunk).to_numpy(zero_copy_only=False)
-        found.append(sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes))
+        steps, ends = _unpacked(chunk, np.int64)
+        sums = np.cumsum(np.append(0, steps))
+        found.append(sums[1:] - np.repeat(sums[ends[:-1]], np.diff(ends)))
     return np.concatenate(found)
 
 
@@ -116,11 +159,16 @@ def _marks(*groups: tuple[np.ndarray, np.ndarray, int]) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "place": pa.array(places, pa.int32()), "kind": pa.array(kind, pa.int8())})
 
 
+def _compared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, places and triggers of one bucket by trigger and key, and the first document with the same bytes."""
+    triggers, docs = _hashes(table, "triggers", np.int32), _docs(table, "docs")
+    order, least = _first_docs(_hashes(table, "keys", np.int64), triggers, docs)
+    return docs[order], _places(table, "places")[order], triggers[order], least
+
+
 def judge_phrases(table: pa.Table) -> pa.Table:
-    """Marks for the phrases of one bucket; a key is a trigger's hash above a phrase's hash."""
-    keys, docs, places = _flat(table, "keys"), _flat_steps(table, "docs"), _flat(table, "places")
-    order, begins, least = _first_docs(keys, docs)
-    docs, places, trigger = docs[order], places[order], keys[order] >> 32
+    """Marks for the phrases of one bucket."""
+    docs, places, trigger, least = _compared(table)
     repeated = docs > least
     doubtful = np.zeros(len(docs), dtype=bool)
     if len(docs):
@@ -128,16 +176,15 @@ def judge_phrases(table: pa.Table) -> pa.Table:
         sizes = np.diff(np.append(opens, len(docs)))
         several = np.minimum.reduceat(least, opens) < np.maximum.reduceat(least, opens)  # phrases first seen in different documents
         doubtful = np.repeat(several, sizes) & ~repeated
-    settled = (_flat_steps(table, "settled_docs"), _flat(table, "settled_places"), PHRASE)
+    settled = (_docs(table, "settled_docs"), _places(table, "settled_places"), PHRASE)
     return _marks((docs[repeated], places[repeated], PHRASE), (docs[doubtful], places[doubtful], DOUBTFUL), settled)
 
 
 def judge_strings(table: pa.Table) -> pa.Table:
     """Marks for the strings of one bucket that an earlier document holds."""
-    keys, docs, places = _flat(table, "keys"), _flat_steps(table, "docs"), _flat(table, "places")
-    order, _, least = _first_docs(keys, docs)
-    repeated = docs[order] > least
-    return _marks((docs[order][repeated], places[order][repeated], STRING), (_flat_steps(table, "settled_docs"), _flat(table, "settled_places"), STRING))
+    docs, places, _, least = _compared(table)
+    repeated = docs > least
+    return _marks((docs[repeated], places[repeated], STRING), (_docs(table, "settled_docs"), _places(table, "settled_places"), STRING))
 
 
 def _placed_phrases(text: pa.Table, marks: pa.Table):
@@ -183,8 +230,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                 hashes = RangeHash(data)
                 first, last, trigger = phrases(data, offsets, hashes)
                 row = np.searchsorted(offsets, first, side="right") - 1
-                key = (trigger & np.uint64(0xFFFFFFFF00000000)) | (hashes(first, last + LENGTH) >> np.uint64(32))
-                found.append((key, (trigger % np.uint64(buckets)).astype(np.int32), part.column("doc_id").to_numpy()[row], (first - offsets[row]).astype(np.int32)))
+                found.append((hashes(first, last + LENGTH), _short(trigger), (trigger % np.uint64(buckets)).astype(np.int32), part.column("doc_id").to_numpy()[row], (first - offsets[row]).astype(np.int32)))
             if found:
                 columns = [np.concatenate(c) for c in zip(*found, strict=True)]
                 found.clear()  # the copies are large
@@ -193,13 +239,13 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     def strings(text: pa.Table, marks: pa.Table) -> pa.Table:
         text, data, offsets, _, row, place = _placed_phrases(text, marks)
         hashes = RangeHash(data)
-        first, last, _ = phrases(data, offsets, hashes)
+        first, last, trigger = phrases(data, offsets, hashes)
         at = np.searchsorted(first, place)
         starts = _ranges(first[at], last[at] + 1)
-        row = np.repeat(row, last[at] + 1 - first[at])
+        row, trigger = (np.repeat(x, last[at] + 1 - first[at]) for x in (row, _short(trigger[at])))
         keys = hashes(starts, starts + LENGTH)
         docs = text.column("doc_id").to_numpy()[row]
-        return pa.Table.from_batches([parcels(keys, (keys % np.uint64(buckets)).astype(np.int64), docs, starts - offsets[row], buckets)])
+        return pa.Table.from_batches([parcels(keys, trigger, (keys % np.uint64(buckets)).astype(np.int64), docs, starts - offsets[row], buckets)])
 
     def remove(text: pa.Table, marks: pa.Table) -> pa.Table:
         marked, data, offsets, kind, row, place = _placed_phrases(text, marks)

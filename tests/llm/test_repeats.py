@@ -1,8 +1,11 @@
 """Removal of repeated byte strings against a plain scan of all of them."""
 
+import numpy as np
+from pyspark.sql import functions as F
 from texts import ODD, by_id, documents, prose
 
-from enrichkit.llm.repeats import remove_repeats
+from enrichkit.llm.repeats import TRIGGER, remove_repeats
+from enrichkit.llm.text import RangeHash
 
 
 def plain_removal(texts):
@@ -41,3 +44,11 @@ def test_empty_table_and_repeated_rows(spark):
     assert remove_repeats(documents(spark, ["x"]).limit(0)).count() == 0
     twice = documents(spark, [prose(1, 60)]).unionAll(documents(spark, [prose(1, 60)]))
     assert [r.n_removed for r in remove_repeats(twice).collect()] == [0, 0]
+
+
+def test_unique_text_around_a_very_common_string_stays(spark):
+    letters = np.random.default_rng(6).integers(97, 123, 1_000_000).astype(np.uint8)
+    at = int(np.argmin(RangeHash(letters).rolling(TRIGGER)))  # picked as the trigger wherever it stands
+    common, digest = letters[at : at + TRIGGER].tobytes().decode(), F.sha2(F.col("id").cast("string"), 256)
+    texts = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.substring(digest, 1, 26), F.lit(common), F.substring(digest, 27, 26)).alias("text"))
+    assert remove_repeats(texts).where("n_removed > 0").count() == 0
