@@ -8,7 +8,7 @@ import pyarrow as pa
 from texts import ODD, by_id, documents, prose
 
 from enrichkit.llm import personal_data as pd_
-from enrichkit.llm.pseudo_likelihood import pseudo_likelihoods, train_network
+from enrichkit.llm.pseudo_likelihood import COMMON, TrainedNetwork, Vocabulary, pseudo_likelihoods, train_network
 from enrichkit.llm.toxicity import toxicity_scores, train_toxicity
 
 FORMATS = [
@@ -91,3 +91,22 @@ def test_words_in_order_are_likelier_than_shuffled(spark):
     assert got[1]["log_likelihood"] == 0 and got[1]["mean_log_likelihood"] is None
     assert all(math.isfinite(r["log_likelihood"]) for r in got.values())
     assert pseudo_likelihoods(documents(spark, ["x"]).limit(0), train_network(documents(spark, ["x"]).limit(0))).count() == 0
+
+
+def test_unknown_words_are_less_likely_than_rare_ones(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in rng.permutation(6000)) for _ in range(6)]
+    trained = train_network(documents(spark, texts))
+    garbled = texts[0].replace("w", "v")
+    frame = documents(spark, [*ODD, texts[0], garbled])
+    got = by_id(pseudo_likelihoods(frame, trained))
+    assert got[len(ODD)]["mean_log_likelihood"] > got[len(ODD) + 1]["mean_log_likelihood"] + 0.5
+
+    known = trained.vocabulary
+    common = known.classes < COMMON
+    fewer = Vocabulary(known.words[common], known.classes[common], known.shares[common], known.single)
+    rarer = spark.createDataFrame([(int(w), 6) for w in known.words[~common].view(np.int64)], "word long, n long")
+    joined = by_id(pseudo_likelihoods(frame, TrainedNetwork(trained.network, fewer, rarer)))
+    assert all(math.isclose(joined[i]["log_likelihood"], row["log_likelihood"], rel_tol=1e-9) for i, row in got.items())
+    some = train_network(documents(spark, texts[:2] + ["x y z"] * 9), most_words=10)
+    assert len(some.vocabulary.words) == 3 and some.rarer.count() == 6000
