@@ -184,8 +184,8 @@ def build_vocabulary(counts: DataFrame, most_words: int) -> tuple[Vocabulary, Da
     return Vocabulary.of(words, n, totals), rarer
 
 
-def train_network(documents: DataFrame, text_column: str = "text", every: int = 8, batch_words: int = 512, rate: float = 8.0, most_words: int = 1 << 18) -> TrainedNetwork:
-    """Train on every ``every``-th word of all documents, its whole window seen.
+def train_network(documents: DataFrame, text_column: str = "text", batch_words: int = 512, rate: float = 8.0, most_words: int = 1 << 18) -> TrainedNetwork:
+    """Train on every word of all documents.
 
     Each task trains a copy on its own part of the corpus, and the copies are
     averaged by the number of words they saw. An empty corpus leaves the
@@ -201,7 +201,7 @@ def train_network(documents: DataFrame, text_column: str = "text", every: int =
         for part in slices(batches):
             words = Words(part.column("text"), lower=True, between=NOT_WORDLIKE)
             target, _, _ = vocabulary.find(words.hashes())
-            context, order = windows(target, words.row), rng.permutation(np.arange(seen % every, len(target), every))
+            context, order = windows(target, words.row), rng.permutation(len(target))
             for a in range(0, len(order), batch_words):
                 own = order[a : a + batch_words]
                 network.learn(context[own], target[own], rate * len(own) / batch_words)

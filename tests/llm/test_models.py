@@ -84,7 +84,7 @@ def test_words_in_order_are_likelier_than_shuffled(spark):
     pattern = "the cat sat on a mat and the dog lay by a door ".split()
     ordered = " ".join(pattern * 40)
     shuffled = " ".join(np.random.default_rng(1).permutation(pattern * 40))
-    network = train_network(documents(spark, [ordered] * 60), every=1)
+    network = train_network(documents(spark, [ordered] * 60))
     texts = [*ODD, ordered, shuffled]
     got = by_id(pseudo_likelihoods(documents(spark, texts), network))
     assert got[len(ODD)]["mean_log_likelihood"] > got[len(ODD) + 1]["mean_log_likelihood"] + 0.5
@@ -110,3 +110,9 @@ def test_unknown_words_are_less_likely_than_rare_ones(spark):
     assert all(math.isclose(joined[i]["log_likelihood"], row["log_likelihood"], rel_tol=1e-9) for i, row in got.items())
     some = train_network(documents(spark, texts[:2] + ["x y z"] * 9), most_words=10)
     assert len(some.vocabulary.words) == 3 and some.rarer.count() == 6000
+
+
+def test_every_word_is_learnt(spark):
+    ordered = " ".join("one two three four five six seven eight".split() * 40)
+    frame = documents(spark, [ordered] * 300)
+    assert by_id(pseudo_likelihoods(frame, train_network(frame)))[0]["mean_log_likelihood"] > -1
