@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept, written as Parquet and
 read again, so a failed run loses one stage at most. All but the last return
-the columns of ``documents``; ids of documents are taken to be unique.
+the columns of ``documents``. Every row counts for itself, also when its id
+is null or that of another row.
 """
 
 from __future__ import annotations
@@ -20,22 +21,35 @@ from enrichkit.llm.simhash import simhash_components
 from enrichkit.session import cut_lineage
 
 
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, written so that all later reads agree on it."""
+    return cut_lineage(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules or their source's record reject."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = keyed(docs)
+    kept = quality_verdicts(rows, id_column=KEY).where("kept").select(F.col("doc_id").alias(KEY))
+    return rows.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    first = simhash_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates: that with the smallest id, if any has one."""
+    rows = keyed(docs)
+    classes = simhash_components(rows, id_column=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY)
+    first = rows.select(KEY, "doc_id").join(classes, KEY).groupBy("component_id").agg(F.min(rank).alias("first"))
+    return rows.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or edited."""
-    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return docs.join(contaminated_documents(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    benchmark, rows = spark.read.parquet(f"{tables_dir}/benchmark.parquet"), keyed(docs)
+    leaks = contaminated_documents(rows, benchmark, id_column=KEY).select(F.col("doc_id").alias(KEY))
+    return rows.join(leaks, KEY, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.text import slices
+from enrichkit.session import cut_lineage
 
 SPACE = "▁"
 
@@ -184,7 +185,7 @@ def boundary_states(chunks: list[set[tuple[State, State]]]) -> list[tuple[State,
     return states
 
 
-CHUNK = "doc_id long, chunk int, chunks int, before string, body string, after string"
+CHUNK = "row long, doc_id long, chunk int, chunks int, before string, body string, after string"
 
 
 def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", chunk_chars: int = 8192) -> DataFrame:
@@ -192,8 +193,8 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
 
     Texts of up to ``chunk_chars`` characters are encoded where they lie.
     Longer ones are cut there, and their chunks are spread over the cluster.
-    Null and empty texts have no pieces. Ids of documents must be unique and
-    not null for long texts to be put together again.
+    Null and empty texts have no pieces. Every row is encoded on its own,
+    also when its id is null or that of another row.
     """
     if chunk_chars < 64:
         raise ValueError("a chunk must be longer than any piece")
@@ -208,11 +209,11 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = load_model(model_path).longest
         for part in slices(batches):
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+            for row, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("row", "doc_id", "text")), strict=True):
                 starts = range(0, len(text) - around, chunk_chars)
                 stops = [*starts[1:], len(text)]
                 for k, (a, b) in enumerate(zip(starts, stops, strict=True)):
-                    yield pa.RecordBatch.from_pylist([{"doc_id": doc_id, "chunk": k, "chunks": len(starts), "before": text[max(0, a - around) : a], "body": text[a:b], "after": text[b : b + around]}], CHUNKS)
+                    yield pa.RecordBatch.from_pylist([{"row": row, "doc_id": doc_id, "chunk": k, "chunks": len(starts), "before": text[max(0, a - around) : a], "body": text[a:b], "after": text[b : b + around]}], CHUNKS)
 
     def chunk_of(row: dict) -> Chunk:
         return Chunk(load_model(model_path), row["before"], row["body"], row["after"], row["chunk"] == 0, row["chunk"] == row["chunks"] - 1)
@@ -221,7 +222,7 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
         for batch in batches:
             rows = batch.to_pylist()
             pairs = pa.array([[[*a, *b] for a, b in chunk_of(row).transfer()] for row in rows], pa.list_(pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pairs], ["doc_id", "chunk", "pairs"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("chunk"), pairs], ["row", "chunk", "pairs"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,27 +231,29 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
                 for document in batch.slice(start, 100).to_pylist():
                     matrices = document["matrices"]
                     states = boundary_states([{((a, b), (c, d)) for a, b, c, d in m["pairs"]} for m in matrices])
-                    rows += [{"doc_id": document["doc_id"], "chunk": m["chunk"], "states": [*a, *b]} for m, (a, b) in zip(matrices, states, strict=True)]
+                    rows += [{"row": document["row"], "chunk": m["chunk"], "states": [*a, *b]} for m, (a, b) in zip(matrices, states, strict=True)]
                 yield pa.RecordBatch.from_pylist(rows, STATES)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [chunk_of(row).encode(tuple(row["states"][:2]), tuple(row["states"][2:])) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "chunk", "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "chunk")), pa.array(ids, pa.list_(pa.int32()))], ["row", "doc_id", "chunk", "ids"])
 
     short = rows.where(F.length("text") <= chunk_chars).mapInArrow(whole, "doc_id long, ids array<int>")
-    chunks = rows.where(F.length("text") > chunk_chars).mapInArrow(cut, CHUNK).repartition("doc_id", "chunk")
-    matrices = chunks.mapInArrow(transfers, "doc_id long, chunk int, pairs array<array<int>>")
-    by_document = matrices.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "pairs"))).alias("matrices"))
-    states = by_document.mapInArrow(scan, "doc_id long, chunk int, states array<int>")
-    traced = chunks.join(states, ["doc_id", "chunk"]).mapInArrow(trace, "doc_id long, chunk int, ids array<int>")
+    keyed = rows.where(F.length("text") > chunk_chars).withColumn("row", F.monotonically_increasing_id())
+    written = cut_lineage(keyed.mapInArrow(cut, CHUNK), "text-chunks")  # so that a row keeps its key
+    chunks = written.where("row IS NOT NULL AND chunk IS NOT NULL").repartition("row", "chunk")  # the join asks for this too; said here, both uses share one shuffle
+    matrices = chunks.mapInArrow(transfers, "row long, chunk int, pairs array<array<int>>")
+    by_row = matrices.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "pairs"))).alias("matrices"))
+    states = by_row.mapInArrow(scan, "row long, chunk int, states array<int>")
+    traced = chunks.join(states, ["row", "chunk"]).mapInArrow(trace, "row long, doc_id long, chunk int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
-    long = traced.groupBy("doc_id").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids"))
+    long = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids")).drop("row")
     return short.unionByName(long)
 
 
-CHUNKS = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("before", pa.string()), ("body", pa.string()), ("after", pa.string())])
-STATES = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("states", pa.list_(pa.int32()))])
+CHUNKS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("before", pa.string()), ("body", pa.string()), ("after", pa.string())])
+STATES = pa.schema([("row", pa.int64()), ("chunk", pa.int32()), ("states", pa.list_(pa.int32()))])
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

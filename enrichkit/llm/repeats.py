@@ -22,6 +22,8 @@ from enrichkit.session import cut_lineage
 
 #: A repeat has at least so many bytes; a trigger is a stretch of TRIGGER bytes.
 LENGTH, TRIGGER = 50, 24
+#: Stands for a null id; no id is smaller.
+NO_ID = -(1 << 63)
 
 PARCEL = "bucket int, keys array<long>, triggers array<int>, docs binary, places binary, settled_docs binary, settled_places binary"
 MARK = "doc_id long, place int, kind byte"
@@ -213,12 +215,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``kept`` has the bytes that remain once every byte is removed that lies
     in a string of 50 bytes which also starts in a document with a smaller
     id; they may cut through a character. Matches don't cross documents, null
-    texts count as empty, and repeated rows with one id as one document.
+    texts count as empty, and repeated rows with one id as one document. So do
+    rows without an id, as the first document of all.
     Documents are handled in groups of about ``part_bytes`` of text, and the
     phrases of twice as much text are compared at once, whatever the number
     of shuffle partitions.
     """
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    doc_id = F.col(id_column).cast("long")
+    rows = documents.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"), doc_id.isNull().alias("no_id"))
     parts = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes + 1
     buckets = parts // 2 + 1
 
@@ -263,10 +267,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
             own = gone[offsets[i] : offsets[i + 1]]
             runs = int(own[:1].sum()) + int((own[1:] & ~own[:-1]).sum())
             cut[doc_id] = (int(own.sum()), runs, data[offsets[i] : offsets[i + 1]][~own].tobytes())
-        for doc_id, body in zip(text.column("doc_id").to_pylist(), text.column("text").to_pylist(), strict=True):
+        for doc_id, body, no_id in zip(*(text.column(c).to_pylist() for c in ("doc_id", "text", "no_id")), strict=True):
             whole_text = body.encode()
             removed, runs, kept = cut.get(doc_id, (0, 0, whole_text))
-            out.append((doc_id, len(whole_text), removed, runs, kept))
+            out.append((None if no_id else doc_id, len(whole_text), removed, runs, kept))
         return pa.table({name: pa.array([r[k] for r in out], kind) for k, (name, kind) in enumerate(RESULT.items())})
 
     def by_bucket(frame: DataFrame) -> DataFrame:

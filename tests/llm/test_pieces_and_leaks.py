@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 from texts import ODD, by_id, documents, prose
 
+import corpus_pipeline
 from enrichkit.llm.decontamination import contaminated_documents
 from enrichkit.llm.pieces import decode_pieces, encode_pieces, load_model
 
@@ -46,3 +47,26 @@ def test_copies_with_every_sixth_word_changed_are_found(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in contaminated_documents(documents(spark, texts), benchmark).collect()}
     assert got == {(i, i) for i in range(8)}
+
+
+def test_long_rows_without_an_id_or_with_a_shared_one_are_encoded(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(1, prose(1, 200)), (1, prose(1, 200)), (1, prose(2, 150)), (None, prose(3, 200)), (None, prose(4, 120)), (None, "short")]
+    got = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), path, chunk_chars=100).collect()
+    library, order = load_model(path).library, lambda row: (row[0] or 0, row[1])
+    assert sorted(((r.doc_id, list(r.ids)) for r in got), key=order) == sorted(((i, library.encode(t)) for i, t in rows), key=order)
+
+
+def test_pipeline_stages_judge_every_row_by_itself(spark, tmp_path):
+    item = prose(800, 30)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    good = [prose(900 + i, 200) for i in range(4)]
+    rows = [(None, good[0]), (None, good[1]), (None, "too short"), (5, good[2]), (5, good[2]), (5, "too short"), (4, good[2]), (None, good[2]), (None, f"{good[3]} {item}")]
+    docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, source string")
+    for want, stage in [
+        ([0, 1, 3, 4, 6, 7, 8], corpus_pipeline.keep_good_documents),
+        ([0, 1, 6, 8], corpus_pipeline.keep_one_of_near_duplicates),
+        ([0, 1, 6], corpus_pipeline.drop_benchmark_leaks),
+    ]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((rows[i][0] or 0, rows[i][1]) for i in want)

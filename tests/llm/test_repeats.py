@@ -52,3 +52,9 @@ def test_unique_text_around_a_very_common_string_stays(spark):
     common, digest = letters[at : at + TRIGGER].tobytes().decode(), F.sha2(F.col("id").cast("string"), 256)
     texts = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.substring(digest, 1, 26), F.lit(common), F.substring(digest, 27, 26)).alias("text"))
     assert remove_repeats(texts).where("n_removed > 0").count() == 0
+
+
+def test_rows_without_an_id_count_as_the_first_document(spark):
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (3, prose(1, 60)), (-4, prose(3, 60))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed > 0) for r in got) == [(-4, False), (0, False), (0, False), (3, True)]
