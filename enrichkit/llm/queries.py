@@ -17,6 +17,7 @@ from enrichkit.llm.repeats import remove_repeats
 from enrichkit.llm.secret_scan import KIND_ORDER as SECRET_KINDS
 from enrichkit.llm.secret_scan import secret_spans
 from enrichkit.llm.simhash import simhash_components
+from enrichkit.llm.token_alignment import aligned_documents
 from enrichkit.llm.token_counts import token_counts
 from enrichkit.llm.toxicity import toxicity_scores, train_toxicity
 
@@ -101,3 +102,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier documents hold."""
     left = remove_repeats(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens under a byte-level vocabulary line up with its SentencePiece tokens."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return aligned_documents(table(spark, tables_dir, "documents"), *paths)
