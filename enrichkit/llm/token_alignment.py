@@ -30,7 +30,7 @@ from enrichkit.llm.text import buffer_of, row_sums, slices
 from enrichkit.session import cut_lineage
 
 #: Text bytes per chunk: the more, the fewer stretches are encoded again elsewhere.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 
 #: Stretches handed to a tokenizer as one text.
 RUN = 256
@@ -105,82 +105,87 @@ def align(starts: np.ndarray, ends: np.ndarray, kind: np.ndarray) -> tuple[np.nd
     return group, latest[0][~opens], latest[1][~opens]
 
 
+def printed_ends(data: np.ndarray) -> np.ndarray:
+    """Where a printed character ends: ASCII, or two bytes long from U+00C0 on."""
+    printed = PRINTED[data]
+    ends = printed & (data < 0x7F)
+    ends[1:] |= (data[1:] >= 0x80) & (data[1:] < 0xC0) & printed[:-1] & (data[:-1] >= 0xC3)
+    return ends
+
+
 def stretches(column: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     """The texts of a column, cut at spaces between printed characters, and each row's first stretch."""
     data, offsets = buffer_of(column)
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    if cut and len(data) > 2:
-        printed = PRINTED[data]
-        ended = printed & (data < 0x7F)
-        ended[1:] |= (data[1:] >= 0x80) & (data[1:] < 0xC0) & printed[:-1] & (data[:-1] >= 0xC3)
-        safe = np.flatnonzero((data[1:-1] == 0x20) & ended[:-2] & printed[2:]) + 1
-        starts = np.union1d(starts, safe)
+    begins = np.zeros(len(data), dtype=bool)
+    if cut:
+        begins[1:-1] = (data[1:-1] == 0x20) & printed_ends(data)[:-2] & PRINTED[data[2:]]
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
     bounds = np.append(starts, len(data))
     parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
     return parts, np.searchsorted(starts, offsets)
 
 
-def encode_runs(coders: tuple[Coder, Coder], texts: list[str], runs: list[tuple[int, int]]) -> tuple[dict[int, list[list[int]]], list[tuple[int, int]]]:
-    """Ids of both coders for each run of texts, by its first text, and the runs whose bytes a coder changes."""
-    joined = ["".join(texts[a:b]) for a, b in runs]
-    raw = [t.encode() for t in joined]
-    found, same = [], np.ones(len(runs), dtype=bool)
-    for coder in coders:
-        found.append(coder.encode(joined))
-        same &= np.fromiter((b"".join(map(coder.bytes.__getitem__, ids)) == r for ids, r in zip(found[-1], raw, strict=True)), bool, len(runs))
-    good = {run[0]: [found[0][i], found[1][i]] for i, run in enumerate(runs) if same[i]}
-    return good, [run for run, ok in zip(runs, same, strict=True) if not ok]
-
-
 class AlignedStretches:
-    """Distinct stretches of text, encoded by both coders and aligned."""
+    """Distinct stretches of text, encoded by both coders and aligned.
+
+    ``bad`` marks stretches whose bytes a coder changes; they have no tokens.
+    """
 
     def __init__(self, coders: tuple[Coder, Coder], distinct: pa.Array):
-        texts = distinct.to_pylist()
-        count = len(texts)
+        data, offsets = buffer_of(distinct)
+        count = len(distinct)
         # a stretch that begins or ends unlike those in the middle of a text is encoded on its own
-        plain = lambda t: len(t) > 1 and PRINTED[t[1].encode()[0]] and (t[-1] < "\x7f" and t[-1] > " " or "À" <= t[-1] <= "߿")
-        mixes = np.fromiter((all(c.local for c in coders) and plain(t) for t in texts), bool, count)
+        mixes = np.full(count, all(c.local for c in coders)) & (np.diff(offsets) > 1)
+        mixes[mixes] = PRINTED[data[offsets[:-1][mixes] + 1]] & printed_ends(data)[offsets[1:][mixes] - 1]
         cuts = np.flatnonzero(~(mixes[1:] & mixes[:-1])) + 1
-        cuts = np.union1d(cuts, np.arange(0, count, RUN)).tolist()
-        found, bad = encode_runs(coders, texts, list(pairwise([*cuts, count])))
-        more, bad = encode_runs(coders, texts, [(i, i + 1) for a, b in bad for i in range(a, b)])
-        found |= more
-        self.bad = np.zeros(count, dtype=bool)  # stretches whose bytes a coder changes have no tokens
-        self.bad[np.array([a for a, _ in bad], np.int64)] = True
-        lengths = np.where(self.bad, 0, np.fromiter((len(t.encode()) for t in texts), np.int64, count))
-        starts_of = np.cumsum(lengths) - lengths
-        ids, ends = [], []
-        for k, coder in enumerate(coders):
-            flat = [i for first in sorted(found) for i in found[first][k]]
-            ids.append(np.array(flat, np.int64))
-            ends.append(np.cumsum(coder.lengths[ids[-1]]))
-        starts = np.concatenate([e - c.lengths[i] for c, i, e in zip(coders, ids, ends, strict=True)])
-        kind = np.repeat([0, 1], [len(i) for i in ids])
+        bounds = np.append(np.union1d(cuts, np.arange(0, count, RUN)), count)
+        self.bad = np.zeros(count, dtype=bool)
+        ids = self._encode(coders, data.tobytes(), offsets, bounds.tolist())
+        lengths = np.where(self.bad, 0, np.diff(offsets))
+        ends = np.concatenate([np.cumsum(c.lengths[i]) for c, i in zip(coders, ids, strict=True)])
+        kind = np.repeat(np.array([0, 1], np.int8), [len(i) for i in ids])
         every = np.concatenate(ids)
-        group, first, second = align(starts, np.concatenate(ends), kind)
-        stretch = np.searchsorted(starts_of, starts, side="right") - 1
+        starts = ends - np.concatenate([c.lengths[i] for c, i in zip(coders, ids, strict=True)])
+        group, first, second = align(starts, ends, kind)
+        stretch = np.searchsorted(np.cumsum(lengths) - lengths, starts, side="right") - 1
         per = lambda which: np.bincount(which, minlength=count)
         self.n_a, self.n_b = per(stretch[kind == 0]), per(stretch[kind == 1])
         group_of = np.zeros(group.max(initial=-1) + 1, np.int64)
         group_of[group] = stretch
-        self.n_groups = per(group_of)
-        self.pairs = every[first] * len(coders[1]) + every[second]
-        of = stretch[first]
-        order = np.argsort(of, kind="stable")
-        self.pairs, self.n_links = self.pairs[order], per(of)
+        self.n_groups, self.n_links = per(group_of), per(stretch[first])
+        self.pairs = every[first].astype(np.int64) * len(coders[1]) + every[second]  # in the order of the text
         self.groups = self._written(every, kind, group, stretch, count)
 
+    def _encode(self, coders: tuple[Coder, Coder], data: bytes, offsets: np.ndarray, bounds: list[int]) -> list[np.ndarray]:
+        """Ids of both coders for the stretches from each bound to the next, joined to one text."""
+        found = [[np.zeros(0, np.int32)], [np.zeros(0, np.int32)]]
+        for at in range(0, len(bounds) - 1, 16):
+            runs = list(pairwise(bounds[at : at + 17]))
+            texts = [data[offsets[a] : offsets[b]] for a, b in runs]
+            ids = [coder.encode([t.decode() for t in texts]) for coder in coders]
+            for run, text, *both in zip(runs, texts, *ids, strict=True):
+                if all(b"".join(map(c.bytes.__getitem__, i)) == text for c, i in zip(coders, both, strict=True)):
+                    more = [np.array(i, np.int32) for i in both]
+                elif run[1] - run[0] > 1:
+                    more = self._encode(coders, data, offsets, list(range(run[0], run[1] + 1)))
+                else:
+                    self.bad[run[0]] = True
+                    continue
+                for k in (0, 1):
+                    found[k].append(more[k])
+        return [np.concatenate(f) for f in found]
+
     def _written(self, ids: np.ndarray, kind: np.ndarray, group: np.ndarray, stretch: np.ndarray, count: int) -> pa.Array:
         """Each stretch's groups as ``a1,a2|b1;``, ids in order."""
         order = np.lexsort((kind, group))
-        group, kind = group[order], kind[order]
-        mark = np.full(len(order), 2)
+        group, kind, ids = group[order], kind[order], ids[order]
+        mark = np.full(len(order), 2, np.int8)
         mark[:-1] = np.where(group[1:] != group[:-1], 2, np.where(kind[1:] != kind[:-1], 1, 0))
-        parts = [f"{i}{',|;'[m]}" for i, m in zip(ids[order].tolist(), mark.tolist(), strict=True)]
-        size = np.bincount(stretch[order], weights=np.fromiter(map(len, parts), np.int64, len(parts)), minlength=count).astype(np.int64)
-        offsets = np.append(0, np.cumsum(size))
-        return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), pa.py_buffer("".join(parts).encode())])
+        names = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), pa.array([",", "|", ";"], pa.large_string()).take(pa.array(mark)), pa.scalar("", pa.large_string()))
+        data, ends = buffer_of(names)
+        offsets = ends[np.append(0, np.cumsum(np.bincount(stretch[order], minlength=count)))]
+        return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 CHUNK = pa.schema(
@@ -206,8 +211,10 @@ def align_chunk(doc_id: pa.Array, text: pa.Array, coders: tuple[Coder, Coder]) -
     whole = row_sums(found.bad[codes], first) == 0
     used = np.repeat(whole, np.diff(first))
     codes, first = codes[used], np.append(0, np.cumsum(np.where(whole, np.diff(first), 0)))
-    written, ends = buffer_of(found.groups.take(pa.array(codes)))
-    digests = [hashlib.sha256(written[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[first[:-1]].tolist(), ends[first[1:]].tolist(), strict=True)]
+    digests = []
+    for a, b in pairwise(first.tolist()):
+        written, _ = buffer_of(found.groups.take(pa.array(codes[a:b])))
+        digests.append(hashlib.sha256(written[:-1]).hexdigest() if b > a else "")
     pair, link = np.unique(found.pairs, return_inverse=True)
     occurrences = np.repeat(np.bincount(codes, minlength=len(found.bad)), found.n_links)
     counts = np.bincount(link, weights=occurrences, minlength=len(pair)).astype(np.int64)
