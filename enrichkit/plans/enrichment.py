@@ -20,7 +20,7 @@ from enrichkit.functions.text import decode_key, encode_key, first_token as firs
 from enrichkit.functions.text import is_comma_only, safe_string as safe_string_expr
 from enrichkit.functions.time import epoch_millis, format_timestamp
 from enrichkit.operators import enrich as ops
-from enrichkit.sources.registry import all_decodable_schemas, schema_by_id
+from enrichkit.sources.registry import schema_by_id, subject_schemas
 from enrichkit.sources.topic import read_feed, read_registry, read_topic
 
 
@@ -177,9 +177,8 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable values with each record's own writer fields; no defaults applied."""
-    registry = read_registry(spark, tables_dir)
-    schemas = all_decodable_schemas(registry)
+    """Values that decode under one of the topic's own schemas, with their writer's fields; no defaults applied."""
+    schemas = subject_schemas(read_registry(spark, tables_dir), DEFAULT_JOB.input_subject)
     decoded = decode_framed(read_topic(spark, tables_dir), "value", schemas)
     fields = ["title", "cast", "country", "date_added", "release_year", "rating", "duration", "listed_in", "description", "kind"]
     cols = [F.col(f) if f in decoded.columns else F.lit(None).cast("string").alias(f) for f in fields]

@@ -13,14 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enrichkit.functions.avro import decode_framed, header_ok, header_schema_id
+from enrichkit.functions.avro import ERROR_BAD_BODY, ERROR_UNKNOWN_SCHEMA, decode_framed, header_ok, header_schema_id
 from enrichkit.functions.numeric import int_parse_failed
 from enrichkit.functions.text import decode_key, is_comma_only
 from enrichkit.operators import enrich as ops
 from enrichkit.operators.ordered import DEFAULT_BUCKET_WIDTH, neighbour_values, offset_bucket, running_max_before
-from enrichkit.plans.enrichment import topic_decoder
-from enrichkit.sources.registry import all_decodable_schemas, load_registry
+from enrichkit.plans.enrichment import DEFAULT_JOB, topic_decoder
+from enrichkit.session import scratch_path
+from enrichkit.sources.registry import load_registry, subject_schemas
 from enrichkit.sources.topic import read_feed, read_registry, read_topic
+from enrichkit.streaming.jobs import run_to_completion, stream_to_files
+from enrichkit.streaming.metrics import ObservedCounts, stored_counts
 
 
 def utc_day(ts: Column) -> Column:
@@ -172,17 +175,9 @@ def approx_payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy
 
 
 def _registry_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registered ids with their subject and version, small enough to broadcast.
-
-    :func:`load_registry` refuses a registry above its row limit, so the
-    broadcast side has a proven size bound before it is broadcast.
-    """
+    """Registered ids with their subject and version."""
     reg = read_registry(spark, tables_dir)
-    load_registry(reg)
-    ids = reg.dropDuplicates(["schema_id"]).select(
-        F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version"
-    )
-    return F.broadcast(ids)
+    return reg.dropDuplicates(["schema_id"]).select(F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version")
 
 
 def schema_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,12 +205,20 @@ def unknown_schema_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_error_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every value that does not decode, with the kind of failure and its length."""
-    schemas = all_decodable_schemas(read_registry(spark, tables_dir))
+    """Every value that does not decode as a record of the topic, with the kind of failure and its length.
+
+    A schema id that only other subjects have is registered, so it counts as
+    a wrong body rather than as an unknown schema.
+    """
+    registry = read_registry(spark, tables_dir)
+    schemas = subject_schemas(registry, DEFAULT_JOB.input_subject)
+    foreign = [s.schema_id for s in load_registry(registry) if s.schema_id not in schemas]
     t = read_topic(spark, tables_dir).where(F.col("value").isNotNull())
     decoded = decode_framed(t, "value", schemas, fields=[])
     bad = decoded.where(F.col("decode_error").isNotNull())
-    with_id = F.when(F.col("decode_error").isin("unknown_schema", "bad_body"), header_schema_id(F.col("value")))
+    elsewhere = (F.col("decode_error") == ERROR_UNKNOWN_SCHEMA) & header_schema_id(F.col("value")).isin(foreign)
+    bad = bad.withColumn("decode_error", F.when(elsewhere, ERROR_BAD_BODY).otherwise(F.col("decode_error")))
+    with_id = F.when(F.col("decode_error").isin(ERROR_UNKNOWN_SCHEMA, ERROR_BAD_BODY), header_schema_id(F.col("value")))
     return bad.select(
         "topic",
         "partition",
@@ -226,9 +229,9 @@ def decode_error_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def topic_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_outcomes(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """Every raw row with its coordinates, time and reason (null when accepted)."""
-    decoded = topic_decoder(spark, tables_dir).decode(read_topic(spark, tables_dir))
+    decoded = topic_decoder(spark, tables_dir).decode(read_topic(spark, tables_dir, streaming))
     return ops.with_outcome(decoded).select("key", "topic", "partition", "offset", "timestamp", "reason")
 
 
@@ -257,13 +260,13 @@ def hourly_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One audit line per row of both archives: outcome, reason and whether the year fell back to 0.
+AUDIT = "topic string, partition int, offset long, key string, outcome string, reason string, int_defaulted boolean"
+AUDIT_COUNTS = ["rows", "accepted", "rejected", "int_defaulted"]
 
-    Outcome counts are also attached as named job metrics (``observe``), which
-    Spark reports once the audit is written.
-    """
-    topic = topic_outcomes(spark, tables_dir).select(
+
+def audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit line per row of both archives as they arrive, with outcome counts observed under ``record_audit``."""
+    topic = topic_outcomes(spark, tables_dir, streaming=True).select(
         "topic",
         "partition",
         "offset",
@@ -273,7 +276,7 @@ def record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     year = F.col("value")["release_year"]
     feed = ops.enrich_feed_outcomes(
-        read_feed(spark, tables_dir).withColumn("_year_text", year), keep=["topic", "partition", "offset", "_year_text"]
+        read_feed(spark, tables_dir, streaming=True).withColumn("_year_text", year), keep=["topic", "partition", "offset", "_year_text"]
     )
     feed = feed.select(
         "topic",
@@ -301,6 +304,23 @@ def record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_record_audit(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the audit under ``root`` as a stream: its lines, and the counts of every micro-batch."""
+    counts = ObservedCounts(spark, "record_audit", f"{root}/counts")
+    spark.streams.addListener(counts)
+    try:
+        counts.wait_for(run_to_completion(stream_to_files(audit_stream(spark, tables_dir), f"{root}/audit", f"{root}/_checkpoint")))
+    finally:
+        spark.streams.removeListener(counts)
+    return spark.read.schema(AUDIT).parquet(f"{root}/audit"), stored_counts(spark, f"{root}/counts", AUDIT_COUNTS)
+
+
+def record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit line per row of both archives: outcome, reason and whether the year fell back to 0."""
+    lines, _ = run_record_audit(spark, tables_dir, scratch_path(spark, "record_audit"))
+    return lines
+
+
 def default_fill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and record field: how often the job filled '' or 0 for a missing or unreadable value."""
     decoder = topic_decoder(spark, tables_dir)

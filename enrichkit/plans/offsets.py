@@ -106,46 +106,49 @@ def resume_positions_after_run(
     return progress_of(read)
 
 
+BACKFILL = ", ".join(
+    ["key string", *[f"`{f}` {'int' if f == 'release_year' else 'string'}" for f in ops.RECORD_FIELDS]]
+    + ["source_timestamp string", "source_topic string", "source_partition int", "source_offset long"]
+    + ["`timestamp` timestamp", "raw_key binary", "value binary", "reason string", "outcome string"]
+)
+
+
 def run_backfill(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     """Enrich the whole archive once as a batch, replacing an earlier backfill at ``output``.
 
-    The archive is decoded once and persisted; accepted rows go to
-    ``output/records`` and rejected rows with their reason and original bytes
-    to ``output/rejects``, both in overwrite mode, so a rerun leaves the same
-    rows, not twice as many.
+    One write puts accepted records into ``output/outcome=accepted`` and all
+    others, with their reason and original bytes, into ``outcome=rejected``.
+    The accepted ones are returned; :func:`backfill_rejects` reads the others.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "value", F.col("key").alias("raw_key")]
-    out = ops.enrich_outcomes(read_topic(spark, tables_dir), topic_decoder(spark, tables_dir), keep=keep).persist()
-    try:
-        out.where(F.col("reason").isNull()).select(*ops.ENRICHED_COLUMNS).write.mode("overwrite").parquet(f"{output}/records")
-        out.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason"
-        ).write.mode("overwrite").parquet(f"{output}/rejects")
-    finally:
-        out.unpersist()
-    return spark.read.parquet(f"{output}/records")
+    keep = ["timestamp", "value", F.col("key").alias("raw_key")]
+    out = ops.enrich_outcomes(read_topic(spark, tables_dir), topic_decoder(spark, tables_dir), keep=keep)
+    fits = F.col("reason").isNull()
+    rows = out.select(
+        *[F.when(fits, F.col(c)).alias(c) for c in ["key", *ops.RECORD_FIELDS]], *ops.SOURCE_FIELDS, "timestamp",
+        *[F.when(~fits, F.col(c)).alias(c) for c in ("raw_key", "value")], "reason", F.when(fits, "accepted").otherwise("rejected").alias("outcome"),
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    return backfill(spark, output).where("outcome = 'accepted'")
 
 
-def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row's outcome, read back from the two outputs one batch run writes.
+def backfill(spark: SparkSession, output: str) -> DataFrame:
+    """Every row that a backfill wrote, with its outcome."""
+    return spark.read.schema(BACKFILL).parquet(output)
 
-    The run writes accepted rows and rejected rows (with their reason) as two
-    tables from a single decode; this returns one line per input row from
-    both: its coordinates, whether it was accepted and why not.
-    """
+
+def backfill_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """What a backfill did not accept: original bytes and reason."""
+    rows = backfill(spark, output).where("outcome = 'rejected'")
+    place = [F.col(f"source_{c}").alias(c) for c in ("topic", "partition", "offset")]
+    return rows.select(*place, "timestamp", F.col("raw_key").alias("key"), "value", "reason")
+
+
+def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's outcome, from the two outputs that one pass over the archive writes."""
     root = scratch_path(spark, "isolate_errors")
     run_backfill(spark, tables_dir, root)
-    accepted = spark.read.parquet(f"{root}/records").select(
-        F.col("source_topic").alias("topic"),
-        F.col("source_partition").alias("partition"),
-        F.col("source_offset").alias("offset"),
-        F.lit(True).alias("accepted"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    rejected = spark.read.parquet(f"{root}/rejects").select(
-        "topic", "partition", "offset", F.lit(False).alias("accepted"), "reason"
-    )
-    return accepted.unionByName(rejected)
+    place = [F.col(f"source_{c}").alias(c) for c in ("topic", "partition", "offset")]
+    return backfill(spark, root).select(*place, (F.col("outcome") == "accepted").alias("accepted"), "reason")
 
 
 def enrich_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

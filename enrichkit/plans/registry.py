@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enrichkit.avro_schema import compact_json
 from enrichkit.plans.enrichment import OUTPUT_SCHEMA_FIELDS
+from enrichkit.session import scratch_path
 from enrichkit.sources.topic import read_registry
+from enrichkit.streaming.registration import SchemaLog
 
 _FIELD_LIST = "struct<fields:array<string>>"
 _TYPE_ONLY = "struct<type:string>"
@@ -40,7 +41,7 @@ def registry_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (subject, version, field) with its position, type JSON and default flag."""
     reg = read_registry(spark, tables_dir).dropDuplicates(["subject", "version"])
     parsed = reg.withColumn("_fields", F.from_json("schema", _FIELD_LIST)["fields"])
-    exploded = parsed.select("subject", "version", "schema_id", F.posexplode("_fields").alias("pos", "field_json"))
+    exploded = parsed.select("subject", "version", "schema_id", F.posexplode_outer("_fields").alias("pos", "field_json"))
     return exploded.select(
         "subject",
         "version",
@@ -166,38 +167,8 @@ def schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def output_schema_signature() -> list[tuple[str, str]]:
-    """(name, type JSON) of the job's output schema, in order."""
-    return [(n, compact_json(t)) for n, t in OUTPUT_SCHEMA_FIELDS]
-
-
 def register_output_schema(spark: SparkSession, tables_dir: str, subject: str = "title-enriched-value") -> DataFrame:
-    """Find the output schema among the subject's versions, or the version and id it would get.
-
-    Versions match when their field names and types agree in order; white
-    space and defaults do not count.  A new schema takes the subject's highest
-    version plus one and the registry's highest id plus one.
-    """
-    fields = registry_fields(spark, tables_dir)
-    signature = F.array(*[F.struct(F.lit(n).alias("field"), F.lit(t).alias("type_json")) for n, t in output_schema_signature()])
-    per_version = fields.where(F.col("subject") == subject).groupBy("version", "schema_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "field", "type_json"))), lambda x: F.struct(x["field"].alias("field"), x["type_json"].alias("type_json"))).alias("sig")
-    )
-    match = per_version.where(F.col("sig") == signature).agg(F.min_by(F.struct("version", "schema_id"), "version").alias("m"))
-    top = read_registry(spark, tables_dir).agg(
-        F.max(F.when(F.col("subject") == subject, F.col("version"))).alias("max_version"),
-        F.max("schema_id").alias("max_id"),
-    )
-    # both sides are single-row aggregates: stack them and aggregate once
-    stacked = top.select("max_version", "max_id", F.lit(None).cast(match.schema["m"].dataType).alias("m")).unionByName(
-        match.select(F.lit(None).cast("int").alias("max_version"), F.lit(None).cast("int").alias("max_id"), "m")
-    )
-    one = stacked.agg(
-        F.max("max_version").alias("max_version"), F.max("max_id").alias("max_id"), F.first("m", ignorenulls=True).alias("m")
-    )
-    return one.select(
-        F.lit(subject).alias("subject"),
-        F.coalesce(F.col("m.version"), F.coalesce(F.col("max_version"), F.lit(0)) + 1).cast("int").alias("version"),
-        F.coalesce(F.col("m.schema_id"), F.col("max_id") + 1).cast("int").alias("schema_id"),
-        F.col("m").isNull().alias("registered_new"),
-    )
+    """Look up the job's output schema under its subject, or register it there: version, id and whether it was added."""
+    log = SchemaLog(read_registry(spark, tables_dir), scratch_path(spark, "register_output_schema"))
+    found = log.register(subject, "Movie", OUTPUT_SCHEMA_FIELDS)
+    return spark.createDataFrame([(subject, *found)], "subject string, version int, schema_id int, registered_new boolean")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from enrichkit.operators import enrich as ops
-from enrichkit.plans.enrichment import DECLARED_OUTPUT_SCHEMA_ID, DEFAULT_JOB, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
+from enrichkit.plans.enrichment import DECLARED_OUTPUT_SCHEMA_ID, DEFAULT_JOB, OUTPUT_SCHEMA_FIELDS, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
 from enrichkit.session import scratch_path
-from enrichkit.sources.sinks import write_archive
-from enrichkit.sources.topic import ENVELOPE_SCHEMA, FEED_SCHEMA, read_archive, table_path
+from enrichkit.sources.topic import ENVELOPE_SCHEMA, FEED_SCHEMA, read_archive, read_group_offsets, read_registry, table_path
 from enrichkit.streaming import jobs
+from enrichkit.streaming.groups import GroupJob
 from enrichkit.streaming.monitors import hourly_counts_query, read_hourly_counts
+from enrichkit.streaming.registration import SchemaLog
 from enrichkit.streaming.tables import upsert_stream, read_upserted
 
 
@@ -31,13 +32,14 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive(spark, table_path(tables_dir, "title_feed"), FEED_SCHEMA, streaming=True)
 
 
-def enrich_job(spark: SparkSession, tables_dir: str) -> jobs.EnrichStream:
-    """The enrichment job publishing under the registered output schema."""
+def enrich_job(spark: SparkSession, tables_dir: str, schema_id: int = OUTPUT_SCHEMA_ID, **settings) -> jobs.EnrichStream:
+    """The enrichment job publishing under a registered output schema; it reads the registry anew for each batch."""
     return jobs.EnrichStream(
-        decoder=topic_decoder(spark, tables_dir),
-        output_schema=output_schema(spark, tables_dir),
-        output_schema_id=OUTPUT_SCHEMA_ID,
+        decoder=lambda: topic_decoder(spark, tables_dir),
+        output_schema=output_schema(spark, tables_dir, schema_id),
+        output_schema_id=schema_id,
         output_topic=DEFAULT_JOB.output_topic,
+        **settings,
     )
 
 
@@ -73,10 +75,10 @@ def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_enrich_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[jobs.EnrichStream, jobs.StreamOutputs]:
-    job = enrich_job(spark, tables_dir)
-    outputs = jobs.StreamOutputs(root or scratch_path(spark, "enrich_stream"))
-    jobs.run_to_completion(job.start(topic_stream(spark, tables_dir), outputs))
+def run_enrich_stream(spark: SparkSession, tables_dir: str, schema_id: int = OUTPUT_SCHEMA_ID, **settings) -> tuple[jobs.EnrichStream, jobs.StreamOutputs]:
+    job = enrich_job(spark, tables_dir, schema_id, **settings)
+    outputs = jobs.StreamOutputs(scratch_path(spark, "enrich_stream"))
+    job.run(topic_stream(spark, tables_dir), outputs)
     return job, outputs
 
 
@@ -93,50 +95,35 @@ def enrich_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     record that does not fit (an offset above the int range) is set aside
     with reason ``schema_violation`` in the job's reject table, never wrapped.
     """
-    job = jobs.EnrichStream(
-        decoder=topic_decoder(spark, tables_dir),
-        output_schema=output_schema(spark, tables_dir, DECLARED_OUTPUT_SCHEMA_ID),
-        output_schema_id=DECLARED_OUTPUT_SCHEMA_ID,
-        output_topic=DEFAULT_JOB.output_topic,
-        timestamp_mode="millis",
-    )
-    outputs = jobs.StreamOutputs(scratch_path(spark, "enrich_declared_schema"))
-    jobs.run_to_completion(job.start(topic_stream(spark, tables_dir), outputs))
+    job, outputs = run_enrich_stream(spark, tables_dir, DECLARED_OUTPUT_SCHEMA_ID, timestamp_mode="millis")
     return job.read_published(spark, outputs).select(*ops.ENRICHED_COLUMNS)
 
 
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records the job appends to the output topic: key bytes, framed value, topic."""
-    job = enrich_job(spark, tables_dir)
-    root = scratch_path(spark, "topic_sink")
-    accepted = ops.enrich_records(jobs.by_topic_partition(topic_stream(spark, tables_dir)), job.decoder)
-    jobs.run_to_completion(write_archive(job.published(accepted), f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/out").select("key", "value", "topic")
+    """The records the job appends to the output topic, each key's in offset order: key bytes, framed value, topic."""
+    _, outputs = run_enrich_stream(spark, tables_dir, in_order=True)
+    return jobs.published_records(spark, outputs, in_order=True)
 
 
 def committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The job's next offset per topic partition after the whole stream, from its progress table."""
-    _, outputs = run_enrich_stream(spark, tables_dir)
-    return jobs.committed_position(spark, outputs.progress)
+    """The next offset per topic partition after the whole stream; nothing is decoded for it."""
+    outputs = jobs.StreamOutputs(scratch_path(spark, "committed_offsets"))
+    jobs.run_to_completion(jobs.track_positions(topic_stream(spark, tables_dir), outputs))
+    return jobs.committed_position(spark, outputs)
 
 
 def stream_batch_latency(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per micro-batch of the enrichment job: rows in, published, rejected and record-time lag."""
-    job = enrich_job(spark, tables_dir)
     outputs = jobs.StreamOutputs(scratch_path(spark, "stream_batch_latency"))
     source = read_archive(spark, table_path(tables_dir, "title_topic"), ENVELOPE_SCHEMA, True, files_per_batch)
-    jobs.run_to_completion(job.start(source, outputs))
-    return jobs.read_batches(spark, outputs.batches).select(
-        "batch_id", "input_rows", "published", "rejected", "processed_at", "lag_p50_ms", "lag_max_ms"
-    )
+    enrich_job(spark, tables_dir).run(source, outputs)
+    return outputs.store(spark).read("batches", jobs.BATCHES).drop("batch")
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dead-letter table the job writes next to its output: rejected rows, bytes and reason."""
     _, outputs = run_enrich_stream(spark, tables_dir)
-    return jobs.read_batches(spark, outputs.rejects).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason"
-    )
+    return jobs.rejected_records(spark, outputs)
 
 
 def enrich_idempotent_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +156,7 @@ def enrich_decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "enrich_decoded_feed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = ops.enrich_feed_outcomes(batch, keep=["partition", "offset"]).persist()
+        out = ops.enrich_feed_outcomes(batch, keep=["partition", "offset", "value"]).persist()
         try:
             jobs._write_batch(out.where(F.col("reason").isNull()).select(*ops.ENRICHED_COLUMNS), f"{root}/records", batch_id)
             jobs._write_batch(out.where(F.col("reason").isNotNull()), f"{root}/rejects", batch_id)
@@ -187,6 +174,23 @@ def enrich_decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_batches(spark, f"{root}/records").select(*ops.ENRICHED_COLUMNS)
 
 
+def feed_group_job(output_topic: str = "title-feed-enriched") -> GroupJob:
+    return GroupJob("title-enricher", "title-events-json", output_topic, "Movie", tuple(OUTPUT_SCHEMA_FIELDS))
+
+
+def publish_feed_as_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the deployed job publishes from the decoded feed, starting where its consumer group stopped.
+
+    The output schema is registered under the new topic's subject on first
+    use, and the group's new positions are saved with each batch.
+    """
+    root = scratch_path(spark, "publish_feed_as_group")
+    job, outputs = feed_group_job(), jobs.StreamOutputs(f"{root}/job")
+    registry = SchemaLog(read_registry(spark, tables_dir), f"{root}/schemas")
+    job.run(feed_stream(spark, tables_dir), read_group_offsets(spark, tables_dir), registry, outputs)
+    return job.published(spark, outputs)
+
+
 def hourly_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, deletes and distinct keys per topic and UTC hour over both archives, as a stream."""
     root = scratch_path(spark, "hourly_record_counts")

@@ -59,8 +59,3 @@ def schema_by_id(registry: DataFrame, schema_id: int) -> RecordSchema:
                 raise UnsupportedSchema(s.problem)
             return s.record
     raise ValueError(f"schema id {schema_id} is not registered")
-
-
-def all_decodable_schemas(registry: DataFrame) -> dict[int, RecordSchema]:
-    """Every registered schema the codec can decode, by id."""
-    return {s.schema_id: s.record for s in load_registry(registry) if s.record is not None}

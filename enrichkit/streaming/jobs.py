@@ -6,9 +6,8 @@ of the same batch after a failure changes nothing:
 
 * append-only outputs use Spark's file sink, whose commit log makes each
   batch's files visible exactly once;
-* jobs with several outputs use ``foreachBatch``: the batch is persisted once,
-  and every output is written to a folder named after the batch id in
-  overwrite mode, so a replayed batch replaces its own earlier attempt;
+* the enrichment job writes several tables per batch and commits them together
+  (:mod:`enrichkit.streaming.commits`); a replayed batch that is complete is skipped;
 * keyed tables are merged per batch against the files they already hold,
   which makes the merge idempotent.
 
@@ -19,38 +18,33 @@ serves a live topic (a processing-time trigger) and a one-off replay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.avro_schema import RecordSchema
-from enrichkit.functions.avro import decode_framed, encode_framed
+from enrichkit.functions.avro import ERROR_UNKNOWN_SCHEMA, decode_framed, encode_framed, header_schema_id
 from enrichkit.functions.text import encode_key
 from enrichkit.operators import enrich as ops
 from enrichkit.sources.topic import ENVELOPE_SCHEMA, MAX_FILE_AGE
+from enrichkit.streaming.commits import BatchStore, batch_name
 
 
-@dataclass
+@dataclass(frozen=True)
 class StreamOutputs:
-    """Folders a job writes: published records, rejects, progress, checkpoint."""
+    """Where a job keeps its tables, and its checkpoint beside them."""
 
     root: str
-    records: str = field(init=False)
-    rejects: str = field(init=False)
-    progress: str = field(init=False)
-    metrics: str = field(init=False)
-    batches: str = field(init=False)
-    checkpoint: str = field(init=False)
-
-    def __post_init__(self):
-        self.records = f"{self.root}/records"
-        self.rejects = f"{self.root}/rejects"
-        self.progress = f"{self.root}/progress"
-        self.metrics = f"{self.root}/metrics"
-        self.batches = f"{self.root}/batches"
-        self.checkpoint = f"{self.root}/_checkpoint"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+    def store(self, spark: SparkSession) -> BatchStore:
+        return BatchStore(spark, self.root)
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:
@@ -85,118 +79,165 @@ def progress_of(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def committed_position(spark: SparkSession, progress_path: str) -> DataFrame:
-    """The job's position per topic partition, from the per-batch progress table."""
-    p = read_batches(spark, progress_path)
-    return p.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+def committed_position(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """The job's position per topic partition, from the progress of its complete batches."""
+    progress = outputs.store(spark).read("progress", PROGRESS)
+    return progress.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
+PUBLISHED, HELD, REJECTED = "published", "held", "rejected"
+
+#: A job's records: those published, as the output topic holds them, and all others with their original bytes.
+RECORDS = (
+    "key binary, value binary, topic string, source_topic string, partition int, offset long, timestamp timestamp, "
+    "schema_id long, reason string, outcome string"
+)
+PROGRESS = "topic string, partition int, next_offset long"
+BATCHES = (
+    "batch_id long, input_rows long, published long, rejected long, processed_at timestamp, lag_p50_ms long, lag_max_ms long"
+)
 
 
 @dataclass(frozen=True)
 class EnrichStream:
     """The enrichment job: decode, clean, stamp, re-encode and publish.
 
+    ``decoder`` is called for every micro-batch, so a schema registered while
+    the job runs serves from the next batch on. Records whose schema isn't
+    registered yet are held with their bytes and published once it is.
+
     ``output_schema`` / ``output_schema_id`` frame the published values;
     ``output_topic`` names them.  ``timestamp_mode="millis"`` with a declared
     schema rejects rows that do not fit it as ``schema_violation``.
 
-    ``spread`` redistributes each micro-batch by topic partition before the
-    work.  A key always lives in one topic partition and a hash shuffle keeps
-    the order in which a partition's records arrive, so each key's records
-    stay in input order while the batch spreads over as many tasks as it has
-    topic partitions.  An archive file mixes partitions and needs it; a Kafka
-    source already delivers one Spark partition per topic partition and can
-    turn it off.
+    Each micro-batch is decoded once and written in one pass, published and
+    other records side by side. ``in_order`` deals them out by topic partition
+    and offset and sorts each part, so that the files of a batch, taken by
+    name, hold every key's records in offset order, however the input was cut.
     """
 
-    decoder: ops.TopicDecoder
+    decoder: Callable[[], ops.TopicDecoder]
     output_schema: RecordSchema
     output_schema_id: int
     output_topic: str = "title-enriched"
     zone: str = "UTC"
     timestamp_mode: str = "text"
-    spread: bool = True
+    in_order: bool = False
 
-    def outcomes(self, envelopes: DataFrame) -> DataFrame:
+    def records(self, envelopes: DataFrame, decoder: ops.TopicDecoder) -> DataFrame:
+        """Every envelope as a row of ``RECORDS``."""
         keep = ["topic", "partition", "offset", "timestamp", "value", F.col("key").alias("raw_key")]
-        out = ops.enrich_outcomes(envelopes, self.decoder, self.zone, self.timestamp_mode, keep=keep)
-        if self.timestamp_mode == "millis":
-            violation = F.when(~F.col("conforms"), F.lit(ops.SCHEMA_VIOLATION))
-            out = ops.conform_to_schema(out, self.output_schema).withColumn("reason", F.coalesce(F.col("reason"), violation))
-        return out
-
-    def published(self, accepted: DataFrame) -> DataFrame:
-        """Accepted rows as sink records: key bytes, framed value and output topic."""
-        cols = {f.name: F.col(f.name) for f in self.output_schema.fields}
-        value = encode_framed(cols, self.output_schema, self.output_schema_id)
-        return accepted.select(encode_key(F.col("key")).alias("key"), value.alias("value"), F.lit(self.output_topic).alias("topic"))
-
-    def observed(self, outcomes: DataFrame) -> DataFrame:
-        """Outcome counts attached as named metrics, reported for every micro-batch."""
+        out = ops.enrich_outcomes(envelopes, decoder, self.zone, self.timestamp_mode, keep=keep)
         reason = F.col("reason")
-        return outcomes.observe(
-            "enrich_outcomes",
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(reason.isNull().cast("bigint")).alias("accepted"),
-            *[F.sum((reason == r).cast("bigint")).alias(r) for r in ops.REASON_ORDER],
+        if self.timestamp_mode == "millis":
+            out = ops.conform_to_schema(out, self.output_schema)
+            reason = F.coalesce(reason, F.when(~F.col("conforms"), F.lit(ops.SCHEMA_VIOLATION)))
+        out = out.withColumn("reason", reason)
+        fits = F.col("reason").isNull()
+        encoded = encode_framed({f.name: F.when(fits, F.col(f.name)) for f in self.output_schema.fields}, self.output_schema, self.output_schema_id)
+        waits = F.col("decode_error") == ERROR_UNKNOWN_SCHEMA
+        return out.select(
+            F.when(fits, encode_key(F.col("key"))).otherwise(F.col("raw_key")).alias("key"),
+            F.when(fits, encoded).otherwise(F.col("value")).alias("value"),
+            F.when(fits, F.lit(self.output_topic)).otherwise(F.col("topic")).alias("topic"),
+            F.col("topic").alias("source_topic"), "partition", "offset", "timestamp",
+            F.when(waits, header_schema_id(F.col("value"))).alias("schema_id"), "reason",
+            F.when(fits, PUBLISHED).when(waits, HELD).otherwise(REJECTED).alias("outcome"),
         )
 
-    def write_outcomes(self, out: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
-        """Write one micro-batch of outcomes: published records, rejects, progress, counts, summary."""
-        out.persist()
-        try:
-            _write_batch(self.published(out.where(F.col("reason").isNull())), outputs.records, batch_id)
-            rejects = out.where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason"
-            )
-            _write_batch(rejects, outputs.rejects, batch_id)
-            _write_batch(progress_of(out), outputs.progress, batch_id)
-            outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
-            _write_batch(out.groupBy(outcome).count(), outputs.metrics, batch_id)
-            _write_batch(batch_summary(out, batch_id), outputs.batches, batch_id)
-        finally:
-            out.unpersist()
+    def release(self, store: BatchStore, decoder: ops.TopicDecoder) -> None:
+        """Publish the records held for schemas that ``decoder`` knows by now, each schema's once."""
+        complete = store.committed()
+        for schema_id in sorted(decoder.schemas):
+            if released(schema_id) in complete:
+                continue
+            with store.attempt(released(schema_id)) as out:
+                if complete:
+                    held = store.read("records", RECORDS).where((F.col("outcome") == HELD) & (F.col("schema_id") == schema_id))
+                    out.write("records", self.records(held, decoder), ("outcome",))
 
     def process_batch(self, batch: DataFrame, batch_id: int, outputs: StreamOutputs) -> None:
-        """Decode and write one batch of envelopes (the stream does the same per micro-batch)."""
-        self.write_outcomes(self.outcomes(by_topic_partition(batch) if self.spread else batch), batch_id, outputs)
+        """Write one micro-batch of envelopes: its records, the positions reached and a summary."""
+        store, name = outputs.store(batch.sparkSession), batch_name(batch, batch_id)
+        if name in store.committed():  # complete already; the stream stopped before noting it
+            return
+        decoder = self.decoder()
+        self.release(store, decoder)
+        if self.in_order:
+            batch = batch.repartitionByRange("partition", "offset")
+        rows = self.records(batch, decoder)
+        if self.in_order:
+            rows = rows.sortWithinPartitions("outcome", "partition", "offset")
+        with store.attempt(name) as out:
+            out.write("records", rows, ("outcome",))
+            written = out.read("records", RECORDS)
+            out.write("progress", progress_of(written.withColumn("topic", F.col("source_topic"))))
+            out.write("batches", batch_summary(written, batch_id))
 
     def start(self, envelopes: DataFrame, outputs: StreamOutputs, available_now: bool = True) -> StreamingQuery:
-        """Start the job: decode once in the stream, observe outcome counts, write each micro-batch."""
-        stream = by_topic_partition(envelopes) if self.spread else envelopes
-        outcomes = self.observed(self.outcomes(stream))
-        writer = outcomes.writeStream.foreachBatch(lambda df, bid: self.write_outcomes(df, bid, outputs))
+        """Start the job on a stream of envelopes."""
+        writer = envelopes.writeStream.foreachBatch(lambda batch, batch_id: self.process_batch(batch, batch_id, outputs))
         writer = writer.option("checkpointLocation", outputs.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
+    def run(self, envelopes: DataFrame, outputs: StreamOutputs) -> None:
+        """Process all input present, then what was held for schemas registered in the meantime."""
+        run_to_completion(self.start(envelopes, outputs))
+        self.release(outputs.store(envelopes.sparkSession), self.decoder())
+
     def read_published(self, spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
         """Published records decoded back with the output schema, as enriched columns."""
-        recs = read_batches(spark, outputs.records)
-        decoded = decode_framed(recs, "value", {self.output_schema_id: self.output_schema}, id_col="_sid")
+        decoded = decode_framed(published_records(spark, outputs), "value", {self.output_schema_id: self.output_schema}, id_col="_sid")
         return decoded.select(
             F.col("key").cast("string").alias("key"), *[F.col(f.name) for f in self.output_schema.fields]
         )
 
 
-def batch_summary(outcomes: DataFrame, batch_id: int) -> DataFrame:
+def released(schema_id: int) -> str:
+    """Name of the batch that publishes what was held for a schema."""
+    return f"schema-{schema_id}"
+
+
+def published_records(spark: SparkSession, outputs: StreamOutputs, in_order: bool = False) -> DataFrame:
+    """What a job published, as key, value and topic; ``in_order`` sorts it as it was written."""
+    rows = outputs.store(spark).read("records", RECORDS, places=in_order).where(F.col("outcome") == PUBLISHED)
+    return (rows.orderBy("batch", "file", "row") if in_order else rows).select("key", "value", "topic")
+
+
+def rejected_records(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """What a job did not publish, with the original bytes and the reason; records still held count too."""
+    store = outputs.store(spark)
+    known = [int(name.removeprefix("schema-")) for name in store.committed() if name.startswith("schema-")]
+    rows = store.read("records", RECORDS).where(F.col("outcome") != PUBLISHED)
+    rows = rows.where((F.col("outcome") == REJECTED) | ~F.col("schema_id").isin(known))
+    return rows.select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
+
+
+def batch_summary(records: DataFrame, batch_id: int) -> DataFrame:
     """One row per micro-batch: rows in, published, rejected, when, and how far records lagged."""
     now = F.current_timestamp()
     lag = F.unix_millis(now) - F.unix_millis(F.col("timestamp"))
-    return outcomes.agg(
+    return records.agg(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.count(F.lit(1)).alias("input_rows"),
-        F.sum(F.col("reason").isNull().cast("bigint")).alias("published"),
-        F.sum(F.col("reason").isNotNull().cast("bigint")).alias("rejected"),
+        F.count_if(F.col("reason").isNull()).alias("published"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         now.alias("processed_at"),
         F.percentile_approx(lag, 0.5, 10_000).alias("lag_p50_ms"),
         F.max(lag).alias("lag_max_ms"),
     )
 
 
-def by_topic_partition(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by topic partition; each partition's records keep their order."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "topic", "partition")
+def track_positions(envelopes: DataFrame, outputs: StreamOutputs) -> StreamingQuery:
+    """Keep only the next offset of every topic partition, a few rows per micro-batch."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        with outputs.store(batch.sparkSession).attempt(batch_name(batch, batch_id)) as out:
+            out.write("progress", progress_of(batch))
+
+    writer = envelopes.select("topic", "partition", "offset").writeStream.foreachBatch(keep)
+    return writer.option("checkpointLocation", outputs.checkpoint).trigger(availableNow=True).start()
 
 
 def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:

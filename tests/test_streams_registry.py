@@ -6,8 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from enrichkit.plans import catalog, enrichment, offsets, registry, streams
-from enrichkit.sources.topic import read_archive, read_topic, table_path
+from enrichkit.plans import catalog, enrichment, monitoring, offsets, registry, streams
+from enrichkit.sources.topic import read_feed, read_topic
 from enrichkit.streaming import jobs
 
 
@@ -24,7 +24,7 @@ def test_backfill_equals_batch_and_reruns_replace(spark, sf01):
     first = rows(offsets.run_backfill(spark, sf01, out).select(*enrichment.ops.ENRICHED_COLUMNS))
     second = rows(offsets.run_backfill(spark, sf01, out).select(*enrichment.ops.ENRICHED_COLUMNS))
     assert first == second == rows(enrichment.enrich_records(spark, sf01))
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = offsets.backfill_rejects(spark, out)
     assert rejects.count() + sum(first.values()) == read_topic(spark, sf01).count()
 
 
@@ -78,28 +78,23 @@ def test_start_positions(spark, sf01):
     assert offsets.resume_from_group_offsets(spark, sf01).count() <= resumed.count()
 
 
-def test_sink_keeps_key_order_and_counts_outcomes(spark, sf01):
-    job = streams.enrich_job(spark, sf01)
+def test_sink_keeps_key_order_for_unequal_files(spark, sf01):
     root = tempfile.mkdtemp(prefix="order-", dir=spark.conf.get("spark.checkpoint.dir"))
-    outputs = jobs.StreamOutputs(root)
-    jobs.run_to_completion(job.start(streams.topic_stream(spark, sf01), outputs))
-    recs = jobs.read_batches(spark, outputs.records).withColumn("file", F.input_file_name()).withColumn("pos", F.monotonically_increasing_id())
-    decoded = enrichment.decode_framed(recs, "value", {job.output_schema_id: job.output_schema})
-    def per_key(rows):
-        out = {}
-        for r in rows:
-            if r.key is not None:
-                out.setdefault(bytes(r.key), []).append((r.source_partition, r.source_offset))
-        return out
-
-    published = per_key(decoded.orderBy("file", "pos").collect())
-    # the same records in the archive's own order: one partition, nothing reshuffled
-    envelopes = read_archive(spark, table_path(sf01, "title_topic"))
-    in_order = enrichment.ops.enrich_records(envelopes, job.decoder).withColumn("key", F.encode("key", "UTF-8"))
-    assert published == per_key(in_order.collect())
-    metrics = {r.outcome: r["count"] for r in jobs.read_batches(spark, outputs.metrics).groupBy("outcome").agg(F.sum("count").alias("count")).collect()}
-    assert metrics["accepted"] == enrichment.enrich_records(spark, sf01).count()
-    assert sum(metrics.values()) == read_topic(spark, sf01).count()
+    topic = read_topic(spark, sf01)
+    for k, share in enumerate([0.02, 0.5, 0.08, 0.3, 0.1]):  # five files of very different sizes, rows dealt at random
+        low = sum([0.02, 0.5, 0.08, 0.3, 0.1][:k])
+        dealt = F.abs(F.xxhash64("partition", "offset")) % 1000 / 1000
+        topic.where((dealt >= low) & (dealt < low + share)).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+    job, outputs = streams.enrich_job(spark, sf01, in_order=True), jobs.StreamOutputs(f"{root}/job")
+    job.run(jobs.envelope_stream(spark, f"{root}/topic"), outputs)
+    sink = jobs.published_records(spark, outputs, in_order=True)
+    decoded = enrichment.decode_framed(sink, "value", {job.output_schema_id: job.output_schema}).collect()
+    seen = {}
+    for r in decoded:
+        place = (r.key and bytes(r.key), r.source_partition)
+        assert seen.get(place, -1) <= r.source_offset
+        seen[place] = r.source_offset
+    assert len(decoded) == enrichment.enrich_records(spark, sf01).count()
 
 
 def test_declared_job_sets_violations_aside(spark, sf01):
@@ -111,10 +106,10 @@ def test_two_output_isolation_matches_reasons(spark, sf01):
     assert rows(offsets.isolate_errors(spark, sf01)) == rows(enrichment.isolate_errors(spark, sf01))
 
 
-def test_outcomes_are_observed_per_micro_batch(spark, sf01):
-    job = streams.enrich_job(spark, sf01)
-    outputs = jobs.StreamOutputs(tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir")))
-    query = jobs.run_to_completion(job.start(streams.topic_stream(spark, sf01), outputs))
-    metrics = [p["observedMetrics"]["enrich_outcomes"] for p in query.recentProgress if p.get("observedMetrics")]
-    assert sum(m["rows"] for m in metrics) == read_topic(spark, sf01).count()
-    assert sum(m["accepted"] for m in metrics) == enrichment.enrich_records(spark, sf01).count()
+def test_outcomes_are_counted_per_micro_batch(spark, sf01):
+    root = tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir"))
+    lines, counts = monitoring.run_record_audit(spark, sf01, root)
+    total = counts.agg(*[F.sum(c).alias(c) for c in monitoring.AUDIT_COUNTS]).first()
+    assert total.rows == lines.count() == read_topic(spark, sf01).count() + read_feed(spark, sf01).count()
+    assert total.accepted == lines.where("outcome = 'accepted'").count() and total.accepted + total.rejected == total.rows
+    assert total.int_defaulted == lines.where("int_defaulted").count()
