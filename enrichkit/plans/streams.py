@@ -17,9 +17,10 @@ from enrichkit.operators import enrich as ops
 from enrichkit.plans.enrichment import DECLARED_OUTPUT_SCHEMA_ID, DEFAULT_JOB, OUTPUT_SCHEMA_FIELDS, OUTPUT_SCHEMA_ID, output_schema, topic_decoder
 from enrichkit.session import scratch_path
 from enrichkit.sources.topic import ENVELOPE_SCHEMA, FEED_SCHEMA, read_archive, read_group_offsets, read_registry, table_path
-from enrichkit.streaming import jobs
+from enrichkit.streaming import jobs, redeliveries
 from enrichkit.streaming.groups import GroupJob
 from enrichkit.streaming.monitors import hourly_counts_query, read_hourly_counts
+from enrichkit.streaming.redeliveries import keep_first_deliveries
 from enrichkit.streaming.registration import SchemaLog
 from enrichkit.streaming.tables import upsert_stream, read_upserted
 
@@ -61,16 +62,10 @@ def archive_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per topic record, collapsing archive redeliveries, computed as a stream.
-
-    The streaming de-duplication keeps the coordinates it has seen in the
-    checkpoint's state store, so copies arriving in later batches are dropped
-    too and the final output equals the batch result.
-    """
-    root = scratch_path(spark, "dedupe_redeliveries")
-    stream = topic_stream(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"])
-    jobs.run_to_completion(jobs.stream_to_files(stream, f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{root}/out").select(
+    """One row per topic record, collapsing archive redeliveries, also those that arrive in later batches."""
+    outputs = jobs.StreamOutputs(scratch_path(spark, "dedupe_redeliveries"))
+    jobs.run_to_completion(keep_first_deliveries(topic_stream(spark, tables_dir), outputs))
+    return outputs.store(spark).read("records", redeliveries.RECORDS).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType"
     )
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrichkit.functions.avro import decode_framed
-from enrichkit.plans import enrichment, offsets, streams
+from enrichkit.plans import enrichment, migration, monitoring, offsets, streams
 from enrichkit.plans.enrichment import OUTPUT_SCHEMA_FIELDS
 from enrichkit.sources.topic import REGISTRY_SCHEMA, read_feed, read_group_offsets, read_registry, read_topic
 from enrichkit.streaming import jobs
 from enrichkit.streaming.commits import Attempt, SharedFolder
+from enrichkit.streaming.redeliveries import SEEN, keep_first_deliveries
 from enrichkit.streaming.registration import SchemaLog
 
 
@@ -117,11 +118,36 @@ def test_values_of_another_subject_do_not_decode(spark, sf001, root):
     changed = topic.withColumn("value", F.when(F.col("offset") % 3 == 0, foreign).otherwise(F.col("value")))
     changed.write.parquet(f"{root}/title_topic.parquet")
     read_registry(spark, sf001).write.parquet(f"{root}/schema_registry.parquet")
-    from enrichkit.plans import monitoring
-
     decoded, errors = enrichment.decode_records(spark, root), monitoring.decode_error_kinds(spark, root)
     assert decoded.where("schema_id = 1057").count() == 0 and decoded.count() > 0
     wrong = errors.where("schema_id = 1057")
     assert wrong.count() == changed.where("offset % 3 = 0 AND length(value) >= 5").count() > 0
     assert {r.kind for r in wrong.collect()} == {"bad_body"}
     assert decoded.count() + errors.count() == changed.where("value IS NOT NULL").count()
+
+
+def test_redeliveries_in_later_batches_are_dropped_with_state_per_range(spark, sf01, root):
+    topic, outputs = read_topic(spark, sf01), jobs.StreamOutputs(f"{root}/job")
+    want = topic.select("topic", "partition", "offset").distinct()
+    for share in (0, 1, 2):  # the third delivery repeats everything
+        part = topic.where(F.crc32(F.col("offset").cast("string")) % 2 == share) if share < 2 else topic
+        part.write.mode("append").parquet(f"{root}/topic")
+        jobs.run_to_completion(keep_first_deliveries(jobs.envelope_stream(spark, f"{root}/topic"), outputs))
+    kept = outputs.store(spark).read("records", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in topic.schema))
+    assert rows(kept.select("topic", "partition", "offset")) == rows(want)
+    assert rows(kept.select("partition", "offset", "value")) == rows(topic.select("partition", "offset", "value").distinct())
+    ranges = want.select("partition", F.bitmap_bucket_number("offset")).distinct().count()
+    assert 0 < outputs.store(spark).read("seen", SEEN).count() <= 2 * ranges
+
+
+def test_a_migrated_archive_gives_the_same_records_and_migrates_no_further(spark, sf01, root):
+    once = migration.migrate_topic_schema(spark, sf01)
+    once.write.parquet(f"{root}/title_topic.parquet")
+    read_registry(spark, sf01).write.parquet(f"{root}/schema_registry.parquet")
+    assert rows(enrichment.enrich_records(spark, root)) == rows(enrichment.enrich_records(spark, sf01))
+    columns = ["partition", "offset", "value"]
+    assert rows(migration.migrate_topic_schema(spark, root).select(columns)) == rows(once.select(columns))
+    presented = [c for c in enrichment.resolve_schema_versions(spark, sf01).columns if c != "schema_id"]
+    assert rows(enrichment.resolve_schema_versions(spark, root).select(presented)) == rows(enrichment.resolve_schema_versions(spark, sf01).select(presented))
+    assert {r.schema_id for r in enrichment.decode_records(spark, root).select("schema_id").distinct().collect()} == {1042}
+    assert once.where("value IS NULL").count() == read_topic(spark, sf01).where("value IS NULL").count()
