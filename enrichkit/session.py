@@ -73,7 +73,7 @@ def cut_lineage(df, name: str = "lineage"):
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)  # text takes a quarter less than with snappy
     return spark.read.schema(df.schema).parquet(path)
 
 
