@@ -12,7 +12,6 @@ from enrichkit.operators.ordered import DEFAULT_BUCKET_WIDTH, offset_bucket
 from enrichkit.plans.enrichment import topic_decoder
 from enrichkit.session import scratch_path
 from enrichkit.sources.topic import read_feed, read_group_offsets, read_topic
-from enrichkit.streaming.jobs import progress_of
 
 COORDS = ["topic", "partition"]
 
@@ -97,15 +96,6 @@ def resume_from_group_offsets(
     return ops.enrich_records(envelopes.drop("start_offset"), topic_decoder(spark, tables_dir))
 
 
-def resume_positions_after_run(
-    spark: SparkSession, tables_dir: str, group_id: str = "title-enricher", topic: str = "title-events"
-) -> DataFrame:
-    """The position per partition after resuming: the next offset past everything read."""
-    positions = start_positions(spark, tables_dir, group_id, topic)
-    read = read_topic(spark, tables_dir).join(positions, COORDS).where(F.col("offset") >= F.col("start_offset"))
-    return progress_of(read)
-
-
 BACKFILL = ", ".join(
     ["key string", *[f"`{f}` {'int' if f == 'release_year' else 'string'}" for f in ops.RECORD_FIELDS]]
     + ["source_timestamp string", "source_topic string", "source_partition int", "source_offset long"]

@@ -1,6 +1,6 @@
-"""Sinks for published records: a live Kafka topic or an archive folder of the same shape.
+"""The sink for published records on a live Kafka topic.
 
-Both append with a checkpoint.  Published records carry ``key`` and
+It appends with a checkpoint.  Published records carry ``key`` and
 ``value`` as bytes and the output ``topic``; input partition, timestamp and
 headers are not forwarded, so output partitions and offsets are left to the
 sink.  Delivery is at least once, as with Spark's Kafka sink.
@@ -37,15 +37,3 @@ def write_kafka(
         writer = writer.option(k, v)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.outputMode("append").start()
-
-
-def write_archive(published: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream of published records to a Parquet folder (exactly-once file sink)."""
-    writer = (
-        published.select("key", "value", "topic").writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
