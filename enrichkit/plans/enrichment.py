@@ -73,6 +73,11 @@ def enrich_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.enrich_records(read_topic(spark, tables_dir), topic_decoder(spark, tables_dir))
 
 
+def keyed_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records as a keyed stream carries them: the unchanged key and one struct of all published fields."""
+    return ops.keyed_output(enrich_records(spark, tables_dir))
+
+
 def enrich_records_zoned(spark: SparkSession, tables_dir: str, zone: str = "America/New_York") -> DataFrame:
     """The transform with record times as wall-clock text of a configured zone."""
     return ops.enrich_records(read_topic(spark, tables_dir), topic_decoder(spark, tables_dir), zone=zone)

@@ -112,3 +112,8 @@ def test_schema_mismatches_fail_when_planned(spark, sf01):
     narrow = parse_record_schema('{"type":"record","name":"M","fields":[{"name":"title","type":"string"}]}')
     with pytest.raises(UnsupportedSchema):
         ops.conform_to_schema(enriched.select("title", "cast"), narrow)
+
+
+def test_keyed_output_pairs_each_key_with_all_published_fields(spark, tables):
+    got = Counter((r.key, *r.value) for r in enrichment.keyed_output(spark, tables).collect())
+    assert got == Counter(tuple(r) for r in enrichment.enrich_records(spark, tables).collect()) and got
