@@ -1,7 +1,7 @@
 """Benchmark items found in training documents, edited copies included.
 
-The word n-grams of the items are the seeds that join passages of documents to
-items; a Smith-Waterman alignment of words then scores each pair.
+The word n-grams of the items, whole and with a word left out, are the seeds
+that join passages of documents to items; a Smith-Waterman alignment of words then scores each pair.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ def _list(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
 
 
+def seed_grams(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of successive words, and those with one word left out in the middle, which survive an edit there."""
+    both = ngrams(hashes, row, size), ngrams(hashes, row, size, gap=1, lead=size // 2)
+    return tuple(map(np.concatenate, zip(*(both if size > 1 else both[:1]), strict=True)))
+
+
 def item_words(benchmark: DataFrame, id_column: str, text_column: str, seed_words: int) -> DataFrame:
     """``item_id, words, grams, size``: word hashes of each item and of its n-grams, in order."""
 
@@ -38,7 +44,7 @@ def item_words(benchmark: DataFrame, id_column: str, text_column: str, seed_word
                 words = Words(part.column("text").slice(i, 1), lower=True, between=NOT_WORDLIKE)
                 if len(words):
                     size = min(seed_words, len(words))
-                    grams, _ = ngrams(words.hashes(), words.row, size)
+                    grams, _ = seed_grams(words.hashes(), words.row, size)
                     row = [[words.hashes().view(np.int64)], [grams.view(np.int64)], [size]]
                     yield pa.RecordBatch.from_arrays([part.column("item_id").slice(i, 1), *map(pa.array, row)], ["item_id", "words", "grams", "size"])
 
@@ -84,7 +90,7 @@ def seeded_passages(documents: DataFrame, bits: np.ndarray, sizes: list[int], re
             words = Words(part.column("text"), lower=True, between=NOT_WORDLIKE)
             hashes, found, places = words.hashes(), [], []
             for size in sizes:
-                grams, at = ngrams(hashes, words.row, size)
+                grams, at = seed_grams(hashes, words.row, size)
                 low, high = _slots(grams)
                 hit = np.flatnonzero(present(low))
                 hit = hit[present(high[hit]) > 0]
@@ -146,7 +152,8 @@ def contaminated_documents(
 
     The similarity is the alignment's score over that of a verbatim copy.
     Case and ASCII punctuation don't count. An edited copy is found if it
-    keeps ``seed_words`` successive words of the item somewhere.
+    keeps ``seed_words`` successive words of the item somewhere, not counting
+    one changed word in their middle; so every third word may differ.
     Items and documents without words match nothing; repeated rows give one
     row for each pair of ids.
     """

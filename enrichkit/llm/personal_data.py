@@ -11,12 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.llm.text import RangeHash, Words, row_sums, slices
+from enrichkit.llm.text import NOT_WORDLIKE, RangeHash, Words, lower_ascii, mix, slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Labels of the CRF: no personal data, then the kinds.
 LABELS = 1 + len(KINDS)
-FEATURE_BITS, TEMPLATES = 14, 6
+FEATURE_BITS, TEMPLATES = 16, 8
+#: Words looked at on both sides of a digit, an @ or a spelled-out dot.
+REACH = 4
+DOT = RangeHash(np.frombuffer(b"dot", np.uint8))(np.array([0]), np.array([3]))[0]
+#: Punctuation that ends a sentence or clause, not an address or number.
+CLOSING = np.frombuffer(b".,;:!?", np.uint8)
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -66,10 +71,11 @@ _SHAPE[[*range(48, 58)]] = ord("9")
 
 @dataclass
 class Tokens:
-    """Words that hold a digit or an @, with their features; a plain word is never personal data.
+    """The words around digits, @ signs and spelled-out dots, with their features.
 
-    ``sequence`` numbers the runs of such words: since the words around a run
-    are known to be plain, decoding runs one by one decodes the whole text.
+    Every form of personal data holds one of these cues. ``sequence`` numbers
+    the stretches of words that lie within ``REACH`` words of a cue; words
+    beyond are plain, so decoding the stretches decodes the whole text.
     """
 
     row: np.ndarray
@@ -77,15 +83,24 @@ class Tokens:
     features: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    cue: np.ndarray  # whether the word itself is one
 
 
 def tokens(text: pa.Array) -> Tokens:
     """Word-shape features of a text column; positions are code points within the row."""
     words = Words(text)
-    data = words.data
+    data, starts, ends = words.data, words.starts, words.ends
     marked = ((data >= 48) & (data <= 57)) | (data == ord("@"))
     count = np.concatenate(([0], np.cumsum(marked)))
-    picked = np.flatnonzero(count[words.ends] > count[words.starts])
+    several = ends - starts > 1  # brackets and full stops at a word's ends don't belong to its name
+    bare_starts = starts + (several & NOT_WORDLIKE[data[starts]])
+    bare_ends = ends - (several & NOT_WORDLIKE[data[ends - 1]])
+    names = RangeHash(lower_ascii(data))(np.minimum(bare_starts, bare_ends), bare_ends)
+    cues = np.flatnonzero((count[ends] > count[starts]) | (names == DOT))
+    near = np.zeros(len(words) + 1, np.int64)
+    np.add.at(near, np.maximum(cues - REACH, words.first[words.row[cues]]), 1)
+    np.add.at(near, np.minimum(cues + REACH + 1, words.first[words.row[cues] + 1]), -1)
+    picked = np.flatnonzero(np.cumsum(near[:-1]) > 0)
     row = words.row[picked]
     opens = np.ones(len(picked), dtype=bool)
     opens[1:] = (np.diff(picked) > 1) | (np.diff(row) > 0)
@@ -93,26 +108,28 @@ def tokens(text: pa.Array) -> Tokens:
     shape = _SHAPE[data]
     kept = np.ones(len(data), dtype=bool)
     kept[1:] = shape[1:] != shape[:-1]
-    kept[words.starts] = True
+    kept[starts] = True
     position = np.concatenate(([0], np.cumsum(kept)))
-    short, full = RangeHash(shape[kept]), RangeHash(shape)
     around = np.clip(picked[:, None] + np.array([-1, 0, 1]), 0, max(0, len(words) - 1))
     same = words.row[around] == row[:, None] if len(picked) else np.zeros((0, 3), bool)
-    shapes = np.where(same, short(position[words.starts[around]], position[words.ends[around]]), np.uint64(1))
-    digits = row_sums(marked, np.ravel(np.column_stack((words.starts[picked], words.ends[picked]))))[::2] if len(picked) else np.zeros(0, np.int64)
+    same[:, 0] &= picked > 0
+    same[:, 2] &= picked < len(words) - 1
+    short = RangeHash(shape[kept])(position[starts[picked]], position[ends[picked]])
+    full = np.where(same, RangeHash(shape)(starts[around], ends[around]), np.uint64(1))
+    name = np.where(same, names[around], np.uint64(1))
+    digits = count[ends[picked]] - count[starts[picked]]
     valid = np.zeros(len(picked), np.uint64)  # the check digit tells card numbers from order numbers of the same shape
     for i in np.flatnonzero((digits >= 12) & (digits <= 19)).tolist():
         valid[i] = 32 * luhn(re.sub("[^0-9]", "", words.text(picked[i])))
     raw = np.column_stack((
-        shapes[:, 1] ^ valid, full(words.starts[picked], words.ends[picked]) ^ valid, shapes[:, 0] ^ (shapes[:, 1] * np.uint64(3)), shapes[:, 2] ^ (shapes[:, 1] * np.uint64(5)),
-        np.minimum(digits, 20).astype(np.uint64) + valid, np.minimum(words.ends - words.starts, 30)[picked].astype(np.uint64) + valid,
+        short ^ valid, full[:, 1] ^ valid, full[:, 0] ^ (full[:, 1] * np.uint64(3)), full[:, 2] ^ (full[:, 1] * np.uint64(5)),
+        np.minimum(digits, 20).astype(np.uint64) + valid, name[:, 1], name[:, 0], name[:, 2],
     ))
-    mixed = (raw + np.arange(TEMPLATES, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = mix(raw + np.arange(1, TEMPLATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     base = points[words.offsets[:-1]][row]
-    return Tokens(
-        row, np.cumsum(opens) - 1, (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), points[words.starts[picked]] - base, points[words.ends[picked]] - base
-    )
+    last = ends[picked] - (several[picked] & np.isin(data[ends[picked] - 1], CLOSING))
+    return Tokens(row, np.cumsum(opens) - 1, (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), points[starts[picked]] - base, points[last] - base, np.isin(picked, cues))
 
 
 @dataclass
@@ -155,7 +172,7 @@ def viterbi(crf: Crf, found: Tokens) -> np.ndarray:
     return labels
 
 
-def fit_crf(features: np.ndarray, sequence: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0.3, l2: float = 1e-4) -> Crf:
+def fit_crf(features: np.ndarray, sequence: np.ndarray, labels: np.ndarray, rounds: int = 100, rate: float = 0.3, l2: float = 1e-4) -> Crf:
     """Maximize the conditional log-likelihood by forward-backward and per-weight steps (Adagrad)."""
     crf = Crf(np.zeros((1 << FEATURE_BITS, LABELS)), np.zeros((LABELS, LABELS)))
     if not len(labels):
@@ -176,9 +193,8 @@ def fit_crf(features: np.ndarray, sequence: np.ndarray, labels: np.ndarray, roun
             behind[before[: len(now)]] = _log_sum(crf.transition + (scores[now] + behind[now])[:, None, :], 2)
         total = _log_sum(ahead + behind, 1)[:, None]
         expected = np.exp(ahead[linked, :, None] + crf.transition + (scores + behind)[linked + 1][:, None, :] - total[linked][:, :, None])
-        emission = np.zeros_like(crf.emission)
-        for k in range(TEMPLATES):
-            np.add.at(emission, features[:, k], truth - np.exp(ahead + behind - total))
+        missing = np.repeat(truth - np.exp(ahead + behind - total), TEMPLATES, axis=0)
+        emission = np.column_stack([np.bincount(features.ravel(), missing[:, k], 1 << FEATURE_BITS) for k in range(LABELS)])
         for weights, gradient, square in zip((crf.emission, crf.transition), (emission, pairs - expected.sum(axis=0)), squares, strict=True):
             gradient = gradient / len(labels) - l2 * weights
             square += gradient**2
@@ -186,40 +202,16 @@ def fit_crf(features: np.ndarray, sequence: np.ndarray, labels: np.ndarray, roun
     return crf
 
 
-def labelled_tokens(documents: DataFrame, max_sequences: int = 4000, longest: int = 64) -> DataFrame:
-    """A small labelled table: runs of words that hold digits or @, labelled by the fixed formats.
-
-    The ``max_sequences`` runs with the least hashes are taken, at most
-    ``longest`` words each; ``documents(text)``.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            found = tokens(part.column("text"))
-            if not len(found.row):
-                continue
-            labels = np.zeros(len(found.row), np.int64)
-            first = np.searchsorted(found.row, np.arange(len(part) + 1))
-            for i in np.unique(found.row).tolist():
-                own = slice(first[i], first[i + 1])
-                for start, end, kind in known_formats(part.column("text")[i].as_py()):
-                    labels[own][(found.start[own] < end) & (found.end[own] > start)] = kind + 1
-            opens = np.flatnonzero(np.diff(found.sequence, prepend=-1))
-            ends = np.minimum(np.append(opens[1:], len(labels)), opens + longest)
-            rows = [(found.features[a:b].ravel(), labels[a:b]) for a, b in zip(opens.tolist(), ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in (0, 1)], ["features", "labels"])
-
-    runs = documents.select("text").mapInArrow(run, "features array<int>, labels array<int>")
-    return runs.orderBy(F.xxhash64("features"), "labels").limit(max_sequences)
-
-
-def train_crf(labelled: DataFrame) -> Crf:
-    """Fit the CRF on the small table that ``labelled_tokens`` makes, or one of the same columns."""
-    rows = labelled.toPandas()
-    if rows.empty:
-        return fit_crf(np.zeros((0, TEMPLATES), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    sequence = np.repeat(np.arange(len(rows)), rows["labels"].map(len))
-    return fit_crf(np.concatenate(rows["features"].to_list()).reshape(-1, TEMPLATES), sequence, np.concatenate(rows["labels"].to_list()))
+def train_crf(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Crf:
+    """Fit the CRF on a small labelled table: texts, and start, end and kind number of each span in them."""
+    found = tokens(pa.array(texts, pa.string()))
+    labels = np.zeros(len(found.row), np.int64)
+    first = np.searchsorted(found.row, np.arange(len(texts) + 1))
+    for i, own in enumerate(spans):
+        part = slice(first[i], first[i + 1])
+        for start, end, kind in own:
+            labels[part][(found.start[part] < end) & (found.end[part] > start)] = kind + 1
+    return fit_crf(found.features, found.sequence, labels)
 
 
 def spans_of(text: pa.Array, crf: Crf) -> tuple[list[list[tuple[int, int, int]]], list[list[tuple[int, int, int]]]]:
@@ -234,7 +226,7 @@ def spans_of(text: pa.Array, crf: Crf) -> tuple[list[list[tuple[int, int, int]]]
     joined = (np.diff(personal) == 1) & (np.diff(labels[personal]) == 0) & (np.diff(found.sequence[personal]) == 0)
     for group in np.split(personal, np.flatnonzero(~joined) + 1) if len(personal) else []:
         row, start, end = int(found.row[group[0]]), int(found.start[group[0]]), int(found.end[group[-1]])
-        if all(b <= start or end <= a for a, b, _ in known[row]):
+        if found.cue[group].any() and all(b <= start or end <= a for a, b, _ in known[row]):
             added[row].append((start, end, int(labels[group[0]]) - 1))
     return known, added
 
@@ -251,7 +243,7 @@ def personal_data_spans(documents: DataFrame, crf: Crf, id_column: str = "doc_id
     """``doc_id, known, learnt`` spans of every whole text, in code points, the end exclusive.
 
     ``known`` follows the fixed formats; ``learnt`` holds further spans that
-    the CRF labels and no known span touches. Null and empty texts have none.
+    the CRF labels, that hold a digit, an @ or a spelled-out dot, and that no known span touches. Null and empty texts have none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

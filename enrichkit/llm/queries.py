@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from enrichkit.llm.decontamination import contaminated_documents
 from enrichkit.llm.personal_data import KINDS as PERSONAL_KINDS
-from enrichkit.llm.personal_data import labelled_tokens, personal_data_spans, train_crf
+from enrichkit.llm.personal_data import personal_data_spans, train_crf
+from enrichkit.llm.personal_examples import labelled_sentences
 from enrichkit.llm.pieces import decode_pieces, encode_pieces
 from enrichkit.llm.pseudo_likelihood import pseudo_likelihoods, train_network
 from enrichkit.llm.quality import quality_verdicts
@@ -76,7 +77,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses, IP, card and phone numbers in every document."""
     documents = table(spark, tables_dir, "documents")
-    found = personal_data_spans(documents, train_crf(labelled_tokens(documents)))
+    found = personal_data_spans(documents, train_crf(*labelled_sentences()))
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind_no"] == PERSONAL_KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *[count(kind) for kind in PERSONAL_KINDS],

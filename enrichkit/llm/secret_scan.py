@@ -13,10 +13,16 @@ ASSIGNED = KEYWORDS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Encodings a run may have, the narrowest first: name, the characters it must consist of, its alphabet in order.
 ENCODINGS = [
     ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("letters of one case", "^([a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz"),
     ("base32", "^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
     ("base36", "^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("letters", "^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base64", "^[A-Za-z0-9+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
+#: Encodings in which upper and lower case differ.
+CASED = [i for i, (*_, alphabet) in enumerate(ENCODINGS) if alphabet != alphabet.lower()]
+#: From this length on, the tests tell random letters of one case from long words.
+ONE_CASE_CHARS = 48
 #: Strings of up to so many characters are judged together.
 LENGTH_BANDS = [24, 32, 48, 64, 128, 512]
 KIND_ORDER = ["assign", "access", "hex", "random"]
@@ -59,6 +65,11 @@ def known_formats(text: Column) -> Column:
     )
 
 
+def testable(value: Column) -> Column:
+    """Whether the tests can judge a string: it has letters, and is long if those of one case are all it has."""
+    return value.rlike("[A-Za-z]") & (~value.rlike("^([a-z]+|[A-Z]+)$") | (F.length(value) >= ONE_CASE_CHARS))
+
+
 def _upper_tail(z: Column) -> Column:
     """P(Z > z) of a standard normal, by a logistic curve within 0.0002 of it."""
     z = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
@@ -71,11 +82,11 @@ def randomness(runs: DataFrame) -> DataFrame:
     Three tests run on the characters' places in the alphabet of the inferred
     encoding: chi-squared uniformity, the number of runs below and above the
     alphabet's middle, and lag-one serial correlation. The least p-value
-    counts, times three. Strings without both a letter and a digit get 0.
+    counts, times three. Strings that are not ``testable`` get 0.
     """
     encoding = F.coalesce(*[F.when(F.col("value").rlike(p), F.lit(i)) for i, (_, p, _) in enumerate(ENCODINGS)])
     alphabet = F.element_at(F.array(*[F.lit(a) for *_, a in ENCODINGS]), F.col("encoding") + 1)
-    plain = F.when(F.col("encoding") == 3, F.translate("value", "-_", "+/")).otherwise(F.lower("value"))
+    plain = F.when(F.col("encoding").isin(CASED), F.translate("value", "-_", "+/")).otherwise(F.lower("value"))
     halves = [("0" * (len(a) // 2)).ljust(len(a), "1") for *_, a in ENCODINGS]
     sides = F.coalesce(*[F.when(F.col("encoding") == i, F.translate("plain", a, h)) for i, ((*_, a), h) in enumerate(zip(ENCODINGS, halves, strict=True))])
     places = F.transform(F.split("plain", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double"))
@@ -107,8 +118,7 @@ def randomness(runs: DataFrame) -> DataFrame:
     spread = F.sqrt(both * (both - n) / (n * n * (n - 1)))
     turns = F.when(both > n, 2 * _upper_tail(F.abs((F.col("changes") - expected) / spread))).otherwise(0.0)
     serial = F.when(variance > 0, 2 * _upper_tail(F.abs(lagged / variance * F.sqrt(n)))).otherwise(0.0)
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    return rows.select(*runs.columns, F.when(mixed, F.least(3 * F.least(uniform, turns, serial), F.lit(1.0))).otherwise(0.0).alias("p_value"))
+    return rows.select(*runs.columns, F.when(testable(F.col("value")), F.least(3 * F.least(uniform, turns, serial), F.lit(1.0))).otherwise(0.0).alias("p_value"))
 
 
 def dismissal_thresholds(scored: DataFrame, rate: float) -> dict[int, float]:
@@ -138,7 +148,8 @@ def secret_spans(
     ``known`` holds the matches of ``known_formats``; ``random`` holds other
     runs of at least ``min_random_chars`` characters that the tests of
     ``randomness`` don't tell from random strings. Positions are code points,
-    the end exclusive. Null and empty texts have no spans.
+    the end exclusive. Null and empty texts have no spans. Every row is judged
+    by itself, also when its id is null or that of another row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     run = f"[A-Za-z0-9+/_-]{{{min_random_chars},}}"
@@ -146,18 +157,18 @@ def secret_spans(
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     found = cut_lineage(
         rows.select("doc_id", known_formats(text).alias("known"), _where_present(text, text.rlike(run), matches(text, run, "random")).alias("runs"))
-        .withColumn("runs", F.filter("runs", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & apart(s))),
+        .withColumn("runs", F.filter("runs", lambda s: testable(s["value"]) & apart(s)))
+        .withColumn("row", F.monotonically_increasing_id()),  # written, so that both sides of the join agree on rows
         "secret-spans",
     )
     band = F.lit(len(LENGTH_BANDS))
     for i in reversed(range(len(LENGTH_BANDS))):
         band = F.when(F.length("value") <= LENGTH_BANDS[i], i).otherwise(band)
-    runs = found.where(F.size("runs") > 0).select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run", F.col("run.value").alias("value"))
+    runs = found.where(F.size("runs") > 0).select("row", F.explode("runs").alias("run")).select("row", "run", F.col("run.value").alias("value"))
     scored = cut_lineage(randomness(runs).withColumn("band", band), "secret-runs")
     limits = dismissal_thresholds(scored, false_discovery_rate)
     dismissed = F.coalesce(*[F.when(F.col("band") == b, F.col("p_value") <= p) for b, p in limits.items()], F.lit(False))
-    # Equal ids (repeated rows) share their runs, so the distinct ones are kept.
-    kept = scored.where(~dismissed).groupBy("doc_id").agg(F.sort_array(F.collect_set("run")).alias("random"))
-    return found.join(kept.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left").select(
+    kept = scored.where(~dismissed).groupBy("row").agg(F.sort_array(F.collect_list("run")).alias("random"))
+    return found.join(kept, "row", "left").select(
         "doc_id", "known", F.coalesce("random", F.array().cast(f"array<{SPAN}>")).alias("random")
     )

@@ -136,10 +136,10 @@ class Words:
         return self.data[self.starts[word] : self.ends[word]].tobytes().decode()
 
 
-def ngrams(hashes: np.ndarray, row: np.ndarray, size: int, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(hashes: np.ndarray, row: np.ndarray, size: int, gap: int = 0, lead: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``size`` successive words of one row, and the index of each one's first word.
 
-    With ``gap``, that many words are left out after the first one (a skip-gram).
+    With ``gap``, that many words are left out after the first ``lead`` ones (a skip-gram).
     """
     last = size - 1 + gap
     if len(hashes) <= last:
@@ -147,7 +147,8 @@ def ngrams(hashes: np.ndarray, row: np.ndarray, size: int, gap: int = 0) -> tupl
     n = len(hashes) - last
     out = hashes[:n].copy()
     for k in range(1, size):
-        out = mix(out * np.uint64(3)) + hashes[k + gap : k + gap + n]
+        shift = k + gap * (k >= lead)
+        out = mix(out * np.uint64(3)) + hashes[shift : shift + n]
     at = np.flatnonzero(row[:n] == row[last:])
     return mix(out[at] + np.uint64(size * 31 + gap)), at
 

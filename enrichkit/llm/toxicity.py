@@ -74,16 +74,17 @@ def train_toxicity(
     epochs: int = 5,
     min_documents: int = 4,
 ) -> SparseModel:
-    """Fit the model on at most about ``max_rows`` labelled rows, chosen by a hash of their text.
+    """Fit the model on at most about ``max_rows`` labelled rows, chosen by a hash of all
+    their columns; with an id among these, copies of one text are drawn apart.
 
     Features are extracted where the rows lie; one task then walks the
     bounded sample, leaving out features of fewer than ``min_documents``. Rows without a label are left out. With no rows the model
     gives every text a score of one half.
     """
-    rows = labelled.where(F.col(label_column).isNotNull()).select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
+    drawn = F.xxhash64(*[F.col(f"`{name}`") for name in labelled.columns], F.lit(7)).alias("place")
+    rows = labelled.where(F.col(label_column).isNotNull()).select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"), drawn)
     share = min(1.0, max_rows / max(1, rows.count()))
-    drawn = F.xxhash64("text", F.lit(7)).alias("place")
-    sample = rows.select("text", "label", drawn).where(F.pmod("place", F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.where(F.pmod("place", F.lit(1_000_000)) < share * 1_000_000)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -1,5 +1,6 @@
 """Trained operators: held-out accuracy, and exact results where they have any. Texts and personal data are made up."""
 
+import itertools
 import math
 import re
 
@@ -8,8 +9,9 @@ import pyarrow as pa
 from texts import ODD, by_id, documents, prose
 
 from enrichkit.llm import personal_data as pd_
+from enrichkit.llm.personal_examples import labelled_sentences
 from enrichkit.llm.pseudo_likelihood import COMMON, TrainedNetwork, Vocabulary, pseudo_likelihoods, train_network
-from enrichkit.llm.toxicity import toxicity_scores, train_toxicity
+from enrichkit.llm.toxicity import FEATURE_BITS, ftrl, toxicity_scores, train_toxicity
 
 FORMATS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -47,7 +49,7 @@ def test_known_formats_match_the_plain_patterns():
 def test_personal_data_is_found_and_masked(spark):
     texts = [*ODD, *[f"{prose(i, 10)} mail{i}@site.example {prose(i, 5)} +1 (017) 555-77{i:02} 10.0.0.{i} end" for i in range(30)], *[prose(i, 50) for i in range(9)]]
     frame = documents(spark, texts)
-    crf = pd_.train_crf(pd_.labelled_tokens(frame))
+    crf = pd_.train_crf(*labelled_sentences())
     got = by_id(pd_.personal_data_spans(frame, crf))
     for i, text in enumerate(texts):
         assert [tuple(s) for s in got[i]["known"]] == plain_formats(text or ""), text
@@ -57,6 +59,28 @@ def test_personal_data_is_found_and_masked(spark):
     assert pd_.personal_data_spans(frame.limit(0), crf).count() == 0
 
 
+def test_forms_that_patterns_miss_are_found_in_unseen_texts(spark):
+    texts, spans = labelled_sentences(400, seed=77)
+    got = by_id(pd_.personal_data_spans(documents(spark, texts), pd_.train_crf(*labelled_sentences())))
+    missed = [(i, s) for i, own in enumerate(spans) for s in own if s not in plain_formats(texts[i])]
+    learnt = {(i, tuple(s)) for i in got for s in got[i]["learnt"]}
+    assert len(missed) > 150 and np.mean([m in learnt for m in missed]) > 0.85
+    wrong = [(i, s) for i, s in learnt if all(s[1] <= a or b <= s[0] for a, b, _ in spans[i])]
+    assert len(wrong) < 0.05 * len(learnt)
+
+
+def test_viterbi_equals_trying_all_paths():
+    rng = np.random.default_rng(8)
+    found = pd_.tokens(pa.array([" ".join(["7"] * n) for n in (1, 4, 2, 5, 3)]))
+    found.features = rng.integers(0, 50, found.features.shape).astype(np.int32)
+    crf = pd_.Crf(rng.normal(size=(50, pd_.LABELS)), rng.normal(size=(pd_.LABELS, pd_.LABELS)))
+    scores, best = crf.potentials(found.features), []
+    for own in np.split(np.arange(len(scores)), np.flatnonzero(np.diff(found.sequence)) + 1):
+        total = lambda path: sum(scores[i, k] for i, k in zip(own, path, strict=True)) + sum(crf.transition[pair] for pair in itertools.pairwise(path))
+        best += max(itertools.product(range(pd_.LABELS), repeat=len(own)), key=total)
+    assert pd_.viterbi(crf, found).tolist() == best
+
+
 def test_crf_learns_labels_and_viterbi_finds_the_best_path():
     rng = np.random.default_rng(1)
     text = pa.array([f"order {a} call 555 {b}" for a, b in rng.integers(1000, 9999, (200, 2))])
@@ -66,6 +90,26 @@ def test_crf_learns_labels_and_viterbi_finds_the_best_path():
     assert (pd_.viterbi(crf, found) == labels).mean() > 0.99
 
 
+def test_ftrl_equals_a_loop_over_single_weights():
+    rng = np.random.default_rng(4)
+    examples, labels = [rng.choice(12, 4, replace=False) for _ in range(80)], rng.integers(0, 2, 80)
+    alpha, beta, l1, l2 = 0.5, 1.0, 0.3, 0.1
+    z, n = [0.0] * 13, [0.0] * 13  # the last is the bias, which has no penalty
+    rate = lambda i: (beta + math.sqrt(n[i])) / alpha
+    weight = lambda i: -z[i] / rate(i) if i == 12 else 0.0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / (rate(i) + l2)
+    for own, label in [*zip(examples, labels, strict=True)] * 2:
+        at = [*own.tolist(), 12]
+        w = [weight(i) for i in at]
+        g = 1 / (1 + math.exp(-sum(w))) - label
+        for i, x in zip(at, w, strict=True):
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / alpha * x
+            n[i] += g * g
+    model = ftrl(examples, labels, alpha, beta, l1, l2, 2)
+    dense = model.dense()
+    assert len(dense) == 1 << FEATURE_BITS and np.allclose(dense[:12], [weight(i) for i in range(12)], atol=1e-5)
+    assert math.isclose(model.bias, weight(12), rel_tol=1e-9)
+
+
 def test_toxicity_on_held_out_texts(spark):
     bad = ["awful", "rotten", "vile"]
     text = lambda i: prose(i, 60) + (f" {bad[i % 3]}, {bad[i % 2]} " if i % 4 == 0 else " ") + prose(i + 9000, 20)

@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from texts import ODD, by_id, documents, prose
 
 import corpus_pipeline
-from enrichkit.llm.decontamination import contaminated_documents
+from enrichkit.llm.decontamination import GAP, MATCH, MISMATCH, contaminated_documents, smith_waterman
 from enrichkit.llm.pieces import decode_pieces, encode_pieces, load_model
 
 
@@ -49,6 +50,47 @@ def test_copies_with_every_sixth_word_changed_are_found(spark):
     assert got == {(i, i) for i in range(8)}
 
 
+def plain_alignment(text, item):
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        here = [0]
+        for k, other in enumerate(text):
+            here.append(max(0, above[k] + (MATCH if word == other else MISMATCH), above[k + 1] - GAP, here[k] - GAP))
+        above, best = here, max(best, *here)
+    return best / (MATCH * len(item))
+
+
+def edited_copy(words, share, r):
+    """Words changed, left out and added at random."""
+    out = []
+    for word in words:
+        change = r.random() < share
+        out += [word] if not change else r.choice([["changed"], ["changed"], [], [word, "more"]])
+    return out
+
+
+def test_alignment_equals_the_plain_recurrence():
+    r = random.Random(9)
+    items = [[r.randrange(6) for _ in range(r.randint(1, 12))] for _ in range(60)]
+    passages = [[r.randrange(6) for _ in range(r.randint(1, 20))] for _ in items]
+    got = smith_waterman([np.array(p) for p in passages], [np.array(i) for i in items])
+    assert got.tolist() == [plain_alignment(p, i) for p, i in zip(passages, items, strict=True)]
+
+
+def test_edited_copies_are_found_as_by_aligning_all_pairs(spark):
+    r = random.Random(12)
+    plain = lambda text: text.lower().replace(",", "").replace(".", "").split()
+    items = [plain(prose(1000 + i, 30)) for i in range(12)]
+    regular = [["changed" if k % step == 1 else w for k, w in enumerate(items[i])] for i, step in enumerate([3, 3, 4, 4, 4, 5])]
+    copies = regular + [edited_copy(items[i % 12], (0.1, 0.2, 0.3)[i % 3], r) for i in range(60)]
+    texts = [plain(prose(2000 + i, 20)) + c + plain(prose(3000 + i, 20)) for i, c in enumerate(copies)]
+    want = {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items) if plain_alignment(text, item) >= 0.5}
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {(x.doc_id, x.item_id) for x in contaminated_documents(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert got <= want and len(want) > 50
+    assert {(i, i) for i in range(6)} <= got and len(got) >= 0.97 * len(want)
+
+
 def test_long_rows_without_an_id_or_with_a_shared_one_are_encoded(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(1, prose(1, 200)), (1, prose(1, 200)), (1, prose(2, 150)), (None, prose(3, 200)), (None, prose(4, 120)), (None, "short")]
