@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.llm.decontamination import contaminated_documents
-from enrichkit.llm.personal_data import labelled_tokens, redact_personal_data, train_crf
+from enrichkit.llm.personal_data import redact_personal_data, train_crf
+from enrichkit.llm.personal_examples import labelled_sentences
 from enrichkit.llm.pieces import encode_pieces
 from enrichkit.llm.quality import quality_verdicts
 from enrichkit.llm.simhash import simhash_components
@@ -54,7 +55,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind and count characters anew."""
-    clean = redact_personal_data(docs, train_crf(labelled_tokens(docs)))
+    clean = redact_personal_data(docs, train_crf(*labelled_sentences()))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
