@@ -22,6 +22,8 @@ from enrichkit.session import cut_lineage
 
 #: A repeat has at least so many bytes; a trigger is a stretch of TRIGGER bytes.
 LENGTH, TRIGGER = 50, 24
+#: Text bytes parsed at once, and those whose phrases are sent on together: both bound a task's memory.
+SLICE, SENT = 1 << 19, 8 << 20
 #: Stands for a null id; no id is smaller.
 NO_ID = -(1 << 63)
 
@@ -227,18 +229,25 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     buckets = parts // 2 + 1
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for part in slices(iter([batch])):
-                data, offsets = buffer_of(part.column("text"))
-                hashes = RangeHash(data)
-                first, last, trigger = phrases(data, offsets, hashes)
-                row = np.searchsorted(offsets, first, side="right") - 1
-                found.append((hashes(first, last + LENGTH), _short(trigger), (trigger % np.uint64(buckets)).astype(np.int32), part.column("doc_id").to_numpy()[row], (first - offsets[row]).astype(np.int32)))
-            if found:
-                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                found.clear()  # the copies are large
-                yield parcels(*columns, buckets)
+        found, held = [], 0
+
+        def sent() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+            found.clear()  # the copies are large
+            return parcels(*columns, buckets)
+
+        for part in slices(batches, most=SLICE):
+            data, offsets = buffer_of(part.column("text"))
+            hashes = RangeHash(data)
+            first, last, trigger = phrases(data, offsets, hashes)
+            row = np.searchsorted(offsets, first, side="right") - 1
+            found.append((hashes(first, last + LENGTH), _short(trigger), (trigger % np.uint64(buckets)).astype(np.int32), part.column("doc_id").to_numpy()[row], (first - offsets[row]).astype(np.int32)))
+            held += len(data)
+            if held >= SENT:
+                yield sent()
+                held = 0
+        if found:
+            yield sent()
 
     def strings(text: pa.Table, marks: pa.Table) -> pa.Table:
         text, data, offsets, _, row, place = _placed_phrases(text, marks)
