@@ -9,7 +9,7 @@ within a key use the bucketed scans of :mod:`enrichkit.operators.ordered`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.operators import enrich as ops
@@ -62,6 +62,13 @@ def tombstoned_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def state_digest() -> Column:
+    """128 bits of SHA-256 over the nine fields, each written with its length: equal for equal states only."""
+    texts = [F.col(f).cast("string") for f in ops.RECORD_FIELDS]
+    sized = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.substring(F.sha2(F.concat(*sized), 256), 1, 32))
+
+
 def title_change_history(spark: SparkSession, tables_dir: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """One row per distinct state of each key's record, with when it began and ended.
 
@@ -70,21 +77,24 @@ def title_change_history(spark: SparkSession, tables_dir: str, bucket_width: int
     whose fields differ from the previous event's, or that follows a delete
     or nothing; it ends at the next event that starts a version or deletes.
     """
-    events = key_candidates(spark, tables_dir).dropDuplicates(["key", "partition", "offset"])
-    events = events.withColumn("state", F.struct(*[F.col(f) for f in ops.RECORD_FIELDS]))
-    # three bucketed scans read the events: decode them once, not once per branch
-    events = cut_lineage(events.drop(*ops.SOURCE_FIELDS), "title_history_events")
+    # the scans read the events several times: decode them once, and order them by digest, without their texts
+    events = key_candidates(spark, tables_dir).drop(*ops.SOURCE_FIELDS).withColumn("digest", state_digest())
+    events = cut_lineage(events, "title_history_events")
     group, order = ["key"], ["partition", "offset"]
     bucket = [F.col("partition"), offset_bucket("offset", bucket_width)]
-    with_prev = neighbour_values(events, group, order, bucket, ["is_delete", "state"])
+    marks = events.select(*group, *order, "timestamp", "is_delete", "digest").dropDuplicates([*group, *order])
+    with_prev = neighbour_values(marks, group, order, bucket, ["is_delete", "digest"])
     starts = ~F.col("is_delete") & (
-        ~F.col("prev_exists") | F.col("prev_is_delete") | (F.col("prev_state") != F.col("state"))
+        ~F.col("prev_exists") | F.col("prev_is_delete") | (F.col("prev_digest") != F.col("digest"))
     )
-    flagged = with_prev.withColumn("starts", starts).withColumn("boundary", starts | F.col("is_delete"))
-    numbered = running_count(flagged, group, order, bucket, "starts", "version")
-    boundaries = numbered.where(F.col("boundary"))
+    flagged = with_prev.withColumn("starts", starts).where(F.col("starts") | F.col("is_delete"))
+    flagged = cut_lineage(flagged.select(*group, *order, "timestamp", "digest", "starts"), "title_history_boundaries")
+    boundaries = running_count(flagged, group, order, bucket, "starts", "version")
     with_next = neighbour_values(boundaries, group, order, bucket, ["offset"], prefix="next_", following=True)
-    versions = with_next.where(F.col("starts"))
+    # the digest picks the very event that was compared; copies of it hold the same texts
+    event = [*group, *order, "digest"]
+    versions = with_next.where(F.col("starts")).select(*event, "timestamp", "version", "next_offset")
+    versions = versions.join(events.where(~F.col("is_delete")).select(*event, *ops.RECORD_FIELDS), event).dropDuplicates(event)
     return versions.select(
         "key",
         F.col("version").cast("int").alias("version"),

@@ -1,4 +1,5 @@
 import os
+import re
 import sys
 import tempfile
 
@@ -41,3 +42,18 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def text_shuffles(spark, capsys):
+    """Counts the shuffles of a query that carry the titles' descriptions, with tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def count(df):
+        capsys.readouterr()
+        df.explain("formatted")
+        nodes = capsys.readouterr().out.split("\n\n")
+        return sum(re.match(r"\s*\(\d+\) Exchange\n", n) is not None and "description" in n for n in nodes)
+
+    yield count
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -117,3 +117,14 @@ def test_bucketed_scans_do_not_depend_on_width(spark, sf01):
 
     assert rows(monitoring.offset_gaps(spark, sf01)) == rows(monitoring.offset_gaps(spark, sf01, bucket_width=500))
     assert rows(monitoring.late_records(spark, sf01)) == rows(monitoring.late_records(spark, sf01, bucket_width=300))
+
+
+def test_history_shuffles_texts_once(spark, sf01, text_shuffles):
+    assert text_shuffles(catalog.title_change_history(spark, sf01)) == 1
+
+
+def test_state_digests_differ_where_states_do(spark):
+    states = [("a", ""), ("", "a"), ("1:a", ""), ("a", None), (None, "a"), (None, None), ("", "")]
+    rows = spark.createDataFrame([(*s, 0, *["x"] * 6) for s in states], "title string, cast string, release_year int, country string, date_added string, rating string, duration string, listed_in string, description string")
+    digests = [bytes(r[0]) for r in rows.select(catalog.state_digest()).collect()]
+    assert len(set(digests)) == len(states) and {len(d) for d in digests} == {16}
