@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.operators import enrich as ops
-from enrichkit.plans.catalog import compact_latest_per_key, latest_per_key, title_change_history
+from enrichkit.plans.catalog import compact_latest_per_key, latest_per_key, state_digest, title_change_history
 from enrichkit.session import cut_lineage
 from enrichkit.sources.topic import read_feed
 
@@ -104,9 +104,8 @@ def genre_country_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_revision_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and UTC day, the versions that began and how many different states they had."""
     day = F.date_from_unix_date(F.floor(F.unix_millis("valid_from") / F.lit(86_400_000)).cast("int"))
-    return title_change_history(spark, tables_dir).groupBy("key", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("revisions"), F.count_distinct(F.struct(*ops.RECORD_FIELDS)).alias("distinct_states")
-    )
+    states = title_change_history(spark, tables_dir).select("key", day.alias("day"), state_digest().alias("state"))
+    return states.groupBy("key", "day").agg(F.count(F.lit(1)).alias("revisions"), F.count_distinct("state").alias("distinct_states"))
 
 
 def field_changes(versions: DataFrame) -> DataFrame:

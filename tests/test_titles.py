@@ -76,6 +76,10 @@ def test_revisions_and_field_changes_follow_the_history(spark, sf01):
     assert want and Counter(tuple(r) for r in titles.title_field_changes(spark, sf01).collect()) == want
 
 
+def test_states_are_counted_without_shuffling_their_texts_again(spark, sf01, text_shuffles):
+    assert text_shuffles(titles.key_revision_rate(spark, sf01)) == 1
+
+
 def test_catalogues_are_compared_key_by_key(spark, sf01):
     topic = made_up_catalogue(spark, {"key": "a", "title": "x"}, {"key": "b", "title": "x"}, {"key": "c", "source_timestamp": "then"})
     feed = made_up_catalogue(spark, {"key": "a", "title": "x", "source_offset": 9}, {"key": "b", "title": "X", "rating": "G"}, {"key": "d"})
