@@ -109,13 +109,16 @@ def key_revision_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_changes(versions: DataFrame) -> DataFrame:
-    """One row per field that differs between a version and the one before it."""
-    old = versions.select("key", (F.col("version") + 1).alias("version"), F.struct(*ops.RECORD_FIELDS).alias("old"))
+    """One row per field that differs between a version and the one before it.
+
+    Only versions that have a predecessor are paired, with versions that have ended.
+    """
+    old = versions.where(~F.col("is_current")).select("key", (F.col("version") + 1).alias("version"), F.struct(*ops.RECORD_FIELDS).alias("old"))
     change = lambda f: F.struct(
         F.lit(f).alias("field"), F.col("old")[f].cast("string").alias("old_value"), F.col(f).cast("string").alias("new_value")
     )
     changes = F.filter(F.array(*[change(f) for f in ops.RECORD_FIELDS]), lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
-    both = versions.join(old, ["key", "version"])
+    both = versions.where("version > 1").join(old, ["key", "version"])
     return both.select("key", "version", F.inline(changes), F.col("valid_from").alias("changed_at")).select(
         "key", "version", "field", "old_value", "new_value", "changed_at"
     )

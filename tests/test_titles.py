@@ -76,6 +76,12 @@ def test_revisions_and_field_changes_follow_the_history(spark, sf01):
     assert want and Counter(tuple(r) for r in titles.title_field_changes(spark, sf01).collect()) == want
 
 
+def test_only_versions_with_a_neighbour_are_paired(spark, sf01):
+    versions = catalog.title_change_history(spark, sf01).localCheckpoint()
+    plan = titles.field_changes(versions)._jdf.queryExecution().optimizedPlan().toString()
+    assert "NOT is_current" in plan and "> 1)" in plan
+
+
 def test_states_are_counted_without_shuffling_their_texts_again(spark, sf01, text_shuffles):
     assert text_shuffles(titles.key_revision_rate(spark, sf01)) == 1
 
