@@ -32,6 +32,9 @@ from enrichkit.session import cut_lineage
 #: Text bytes per chunk: the more, the fewer stretches are encoded again elsewhere.
 CHUNK_BYTES = 4 << 20
 
+#: Chunks per file of the table that keeps them. Each is a row of several MB, and a task holds a file's rows in memory.
+CHUNKS_PER_FILE = 4
+
 #: Stretches handed to a tokenizer as one text.
 RUN = 256
 
@@ -188,15 +191,18 @@ class AlignedStretches:
         return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+#: Columns with a number per stretch or link, kept as the bytes of 32-bit integers: lists of millions take several times the memory.
+PACKED = ("stretch", "links", "link")
+
 CHUNK = pa.schema(
     [(name, pa.list_(pa.int64())) for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_stretches")]
     + [("groups_sha256", pa.list_(pa.string()))]
-    + [(name, pa.list_(pa.int32())) for name in ("stretch", "links", "link")]
+    + [(name, pa.binary()) for name in PACKED]
     + [(name, pa.list_(pa.int64())) for name in ("pair", "pair_count")]
 )
 CHUNK_DDL = (
     "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, n_stretches array<long>, "
-    "groups_sha256 array<string>, stretch array<int>, links array<int>, link array<int>, pair array<long>, pair_count array<long>"
+    "groups_sha256 array<string>, stretch binary, links binary, link binary, pair array<long>, pair_count array<long>"
 )
 
 
@@ -219,7 +225,7 @@ def align_chunk(doc_id: pa.Array, text: pa.Array, coders: tuple[Coder, Coder]) -
     occurrences = np.repeat(np.bincount(codes, minlength=len(found.bad)), found.n_links)
     counts = np.bincount(link, weights=occurrences, minlength=len(pair)).astype(np.int64)
     sums = [row_sums(n[codes], first) for n in (found.n_a, found.n_b, found.n_groups, found.n_links)]
-    columns = [doc_id, *sums, np.diff(first), digests, codes, found.n_links, link, pair, counts]
+    columns = [doc_id, *sums, np.diff(first), digests, *[n.astype(np.int32).tobytes() for n in (codes, found.n_links, link)], pair, counts]
     return pa.RecordBatch.from_arrays([pa.array([c], type=f.type) for c, f in zip(columns, CHUNK, strict=True)], schema=CHUNK)
 
 
@@ -232,7 +238,7 @@ def aligned_chunks(documents: DataFrame, path_a: str, path_b: str, id_column: st
             yield align_chunk(part.column("doc_id"), part.column("text"), coders)
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return cut_lineage(rows.mapInArrow(run, CHUNK_DDL).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
+    return cut_lineage(rows.mapInArrow(run, CHUNK_DDL).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks", CHUNKS_PER_FILE)
 
 
 def pair_counts(chunks: DataFrame, size_b: int) -> DataFrame:
@@ -265,8 +271,8 @@ def aligned_documents(documents: DataFrame, path_a: str, path_b: str, id_column:
     known = wanted.join(counts, "pair").select("of", "at", "count", "best")
 
     def add_up(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
-        row = {name: chunk.column(name).combine_chunks().flatten() for name in chunk.column_names if name != "chunk"}
-        number = lambda name: row[name].to_numpy(zero_copy_only=False)
+        row = {name: chunk.column(name)[0] for name in chunk.column_names}
+        number = lambda name: np.frombuffer(row[name].as_buffer(), np.int32) if name in PACKED else row[name].values.to_numpy(zero_copy_only=False)
         order = np.argsort(pairs.column("at").to_numpy())
         links, codes = np.append(0, np.cumsum(number("links"), dtype=np.int64)), number("stretch")
         first = np.append(0, np.cumsum(number("n_stretches")))
@@ -274,7 +280,7 @@ def aligned_documents(documents: DataFrame, path_a: str, path_b: str, id_column:
         for name in ("best", "count"):
             values = pairs.column(name).to_numpy()[order].astype(np.int64)
             sums.append(row_sums(row_sums(values[number("link")], links)[codes], first))
-        columns = [row[n] for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(s) for s in sums] + [row["groups_sha256"]]
+        columns = [row[n].values for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(s) for s in sums] + [row["groups_sha256"].values]
         return pa.table(columns, names=[c.split()[0] for c in RESULT.split(", ")])
 
     parts = chunks.drop("pair", "pair_count").groupBy("chunk")

@@ -71,3 +71,12 @@ def test_rows_without_an_id_or_with_a_shared_one_and_empty_tables(spark):
     assert got == [(0, False, False), (0, True, True), (4, True, True), (4, True, True)]
     assert aligned_documents(frame.limit(0), *paths).count() == 0
     assert aligned_documents(frame.where("text IS NULL"), *paths).count() == 1
+
+
+def test_few_chunks_share_a_file(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHUNK_BYTES", 100)
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")]
+    frame = documents(spark, [prose(i, 30) for i in range(10)]).coalesce(1)
+    files = token_alignment.aligned_chunks(frame, *paths).groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == 10 and max(f["count"] for f in files) <= token_alignment.CHUNKS_PER_FILE
