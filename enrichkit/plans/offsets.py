@@ -90,8 +90,11 @@ def starting_offsets_json(positions: DataFrame) -> str:
 def resume_from_group_offsets(
     spark: SparkSession, tables_dir: str, group_id: str = "title-enricher", topic: str = "title-events"
 ) -> DataFrame:
-    """The transform over the records at or after the group's saved position in each partition."""
-    positions = start_positions(spark, tables_dir, group_id, topic)
+    """The transform over the records at or after the group's saved position in each partition.
+
+    The positions, one row per partition, go to every task; records stay where they are read.
+    """
+    positions = F.broadcast(start_positions(spark, tables_dir, group_id, topic))
     envelopes = read_topic(spark, tables_dir).join(positions, COORDS).where(F.col("offset") >= F.col("start_offset"))
     return ops.enrich_records(envelopes.drop("start_offset"), topic_decoder(spark, tables_dir))
 

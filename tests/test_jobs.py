@@ -35,6 +35,16 @@ def test_resume_from_group_offsets(spark, sf01):
     assert Counter(tuple(r) for r in offsets.resume_from_group_offsets(spark, sf01).collect()) == want
 
 
+def test_resuming_leaves_records_where_they_are_read(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for an archive too large to broadcast
+    try:
+        plan = offsets.resume_from_group_offsets(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [line for line in plan.splitlines() if " Exchange " in line]
+    assert "BroadcastHashJoin [topic" in plan and not any("value#" in line for line in shuffled)
+
+
 def test_replay_time_range(spark, sf01):
     lo, hi = 1710028800000, 1710115200000  # 2024-03-10 and 2024-03-11, UTC
     want = Counter(o for r, (reason, o) in outcomes(spark, sf01) if reason is None and lo <= ref.ms_of(r["timestamp"]) < hi)
