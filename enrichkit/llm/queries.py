@@ -20,7 +20,7 @@ from enrichkit.llm.secret_scan import secret_spans
 from enrichkit.llm.simhash import simhash_components
 from enrichkit.llm.token_alignment import aligned_documents
 from enrichkit.llm.token_counts import token_counts
-from enrichkit.llm.toxicity import toxicity_scores, train_toxicity
+from enrichkit.llm.toxicity import MAX_ROWS, sampled, toxicity_scores, train_toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,11 +61,14 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document by a model fitted on four fifths of the labelled ones."""
+    """Toxicity of every document by a model fitted on four fifths of the labelled ones.
+
+    The model takes a bounded number of rows. They are drawn from the labels and sent to the texts, which stay in place.
+    """
     documents = table(spark, tables_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, tables_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = train_toxicity(documents.select("doc_id", "text").join(F.broadcast(sampled(labels, MAX_ROWS)), "doc_id"))
     return toxicity_scores(documents, model).withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
 
 

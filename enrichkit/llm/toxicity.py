@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from enrichkit.llm.text import NOT_WORDLIKE, Words, ngrams, slices
 
+#: Labelled rows that the model is fitted on at most.
+MAX_ROWS = 20_000
+
 #: Features are hashed to this many bits, which bounds the weights to 8 MB.
 FEATURE_BITS = 20
 
@@ -62,11 +65,17 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float, beta: flo
     return SparseModel(kept, weights(kept), float(-bias_z / ((beta + bias_n**0.5) / alpha)))
 
 
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` of the rows, chosen by a hash of all their columns."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in rows.columns]), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def train_toxicity(
     labelled: DataFrame,
     text_column: str = "text",
     label_column: str = "toxic",
-    max_rows: int = 20_000,
+    max_rows: int = MAX_ROWS,
     alpha: float = 1.0,
     beta: float = 1.0,
     l1: float = 10.0,

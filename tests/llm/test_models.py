@@ -11,6 +11,7 @@ from texts import ODD, by_id, documents, prose
 from enrichkit.llm import personal_data as pd_
 from enrichkit.llm.personal_examples import labelled_sentences
 from enrichkit.llm.pseudo_likelihood import COMMON, TrainedNetwork, Vocabulary, pseudo_likelihoods, train_network
+from enrichkit.llm import queries
 from enrichkit.llm.toxicity import FEATURE_BITS, ftrl, toxicity_scores, train_toxicity
 
 FORMATS = [
@@ -124,6 +125,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["score"] for r in toxicity_scores(documents(spark, ["a"]), unlearnt).collect()} == {0.5}
 
 
+def test_toxicity_training_leaves_texts_in_place(spark, monkeypatch, tmp_path):
+    documents(spark, [prose(i, 20) for i in range(40)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(40).selectExpr("id AS doc_id", "int(id % 2) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    taken = []
+    monkeypatch.setattr(queries, "MAX_ROWS", 10)
+    monkeypatch.setattr(queries, "train_toxicity", lambda rows: taken.append(rows) or train_toxicity(rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert queries.toxicity(spark, str(tmp_path)).count() == 40
+        plan = taken[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and 0 < taken[0].count() < 32
+
+
 def test_words_in_order_are_likelier_than_shuffled(spark):
     pattern = "the cat sat on a mat and the dog lay by a door ".split()
     ordered = " ".join(pattern * 40)
