@@ -25,7 +25,9 @@ negative or a varint is too long).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -448,7 +450,7 @@ def decode_framed(
     at the first one instead, as a consumer without error handling would.
 
     ``engine="arrow"`` (the default) decodes each Arrow batch with vectorized
-    numpy in a scalar Arrow UDF: only the value column travels to Python.
+    numpy in an Arrow UDF: only the value column travels to Python.
     ``engine="expressions"`` builds the decoder from Column expressions
     alone; it needs no Python worker but generates very large code, so it
     compiles slowly and only runs fast when the JVM compiles huge methods.
@@ -474,8 +476,8 @@ def decode_framed(
     frozen = dict(schemas)
 
     @arrow_udf(struct)
-    def decode(values):
-        return avro_arrow.decode_batch(values, frozen, out_fields)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return avro_arrow.decode_parts(batches, frozen, out_fields)
 
     decode = decode.asNondeterministic()  # else a filter on its result decodes a second time
     tmp = "_decoded"
@@ -575,8 +577,8 @@ def encode_framed(
 
     Every schema field must be given, in any order; the body follows the
     schema's field order.  A null in a non-nullable field gives a null value.
-    ``engine="arrow"`` encodes each Arrow batch with vectorized numpy in a
-    scalar Arrow UDF; ``engine="expressions"`` concatenates Column
+    ``engine="arrow"`` encodes each Arrow batch with vectorized numpy in an
+    Arrow UDF; ``engine="expressions"`` concatenates Column
     expressions per field (no Python worker, larger generated code).
     """
     missing = [f.name for f in schema.fields if f.name not in columns]
@@ -595,8 +597,8 @@ def encode_framed(
     frozen_schema, frozen_id = schema, int(schema_id)
 
     @arrow_udf("binary")
-    def encode(records):
-        return avro_arrow.encode_batch(records, frozen_schema, frozen_id)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return avro_arrow.encode_parts(batches, frozen_schema, frozen_id)
 
     record = F.struct(*[columns[f.name].cast(spark_type(f.type.kind)).alias(f.name) for f in schema.fields])
     return encode(record)

@@ -7,6 +7,11 @@ the row.  Inside a batch nothing loops over rows: each field slot is read for
 all rows at once with numpy gathers over the batch's byte buffer, so a batch
 costs a few dozen array operations per field.
 
+Spark fills a batch up to a number of rows or 64 MB. Coding takes several times
+the bytes it works on, so a batch of long values is coded in parts, each
+returned to Spark before the next one starts (:func:`decode_parts`,
+:func:`encode_parts`).
+
 This replaces ``from_avro`` where the spark-avro module is missing, and it
 decodes every writer version of a topic in the same pass (``from_avro`` takes
 one writer schema per call).  Errors never raise: each row gets an error kind
@@ -15,14 +20,20 @@ instead (see :mod:`enrichkit.functions.avro`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from enrichkit.avro_schema import RecordSchema, resolution_plan, UnsupportedSchema
 
 HEADER_LENGTH = 5
 _MAX_VARINT = 10
 
+#: Bytes of values coded at once; a single longer value is coded alone.
+PART_BYTES = 4 << 20
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bytes": pa.binary(),
@@ -45,9 +56,10 @@ class _Batch:
         self.valid = ~np.asarray(values.is_null().to_numpy(zero_copy_only=False), dtype=bool)
         bufs = values.buffers()
         offsets = np.frombuffer(bufs[1], dtype=np.int32, count=self.n + 1 + values.offset)[values.offset :]
-        self.start = offsets[:-1].astype(np.int64)
-        self.end = offsets[1:].astype(np.int64)
-        data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+        first, last = int(offsets[0]), int(offsets[-1])
+        self.start = offsets[:-1].astype(np.int64) - first
+        self.end = offsets[1:].astype(np.int64) - first
+        data = np.frombuffer(bufs[2], dtype=np.uint8)[first:last] if bufs[2] is not None else np.zeros(0, np.uint8)
         # one zero byte of padding so that guarded reads past the end are safe
         self.data = np.concatenate([data, np.zeros(1, np.uint8)])
         self.last = len(self.data) - 1
@@ -123,6 +135,34 @@ def _validity(present: np.ndarray) -> pa.Buffer:
     return pa.array(present, pa.bool_()).buffers()[1] if not present.all() else None
 
 
+def _parts(rows: pa.Array, columns: list[pa.Array]) -> Iterator[pa.Array]:
+    """``rows`` in order, in slices that hold about ``PART_BYTES`` of the string or binary ``columns``."""
+    size = np.zeros(len(rows), dtype=np.int64)
+    for column in columns:
+        size += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(size) - size) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield rows.slice(start, end - start)
+
+
+def decode_parts(
+    batches: Iterator[pa.Array], schemas: dict[int, RecordSchema], fields: list[tuple[str, str]]
+) -> Iterator[pa.StructArray]:
+    """Decode batches of framed values, long ones in parts (see :func:`decode_batch`)."""
+    for values in batches:
+        for part in _parts(values, [values]):
+            yield decode_batch(part, schemas, fields)
+
+
+def encode_parts(batches: Iterator[pa.StructArray], schema: RecordSchema, schema_id: int) -> Iterator[pa.Array]:
+    """Encode batches of records, long ones in parts (see :func:`encode_batch`)."""
+    texts = [f.name for f in schema.fields if f.type.kind in ("string", "bytes")]
+    for records in batches:
+        for part in _parts(records, [records.field(name) for name in texts]):
+            yield encode_batch(part, schema, schema_id)
+
+
 def decode_batch(values: pa.Array, schemas: dict[int, RecordSchema], fields: list[tuple[str, str]]) -> pa.StructArray:
     """Decode one batch of framed values.
 
@@ -331,10 +371,11 @@ def encode_batch(records: pa.StructArray, schema: RecordSchema, schema_id: int)
             arr = col.cast(pa.large_binary())
             bufs = arr.buffers()
             offs = np.frombuffer(bufs[1], dtype=np.int64, count=n + 1 + arr.offset)[arr.offset :]
-            data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+            first, last = int(offs[0]), int(offs[-1])
+            data = np.frombuffer(bufs[2], dtype=np.uint8)[first:last] if bufs[2] is not None else np.zeros(0, np.uint8)
             lens = np.where(live, offs[1:] - offs[:-1], 0)
             z = _zigzag_encode(lens)
-            plan.update(z=z, vlen=_varint_len(z), src=offs[:-1], lens=lens, data=data)
+            plan.update(z=z, vlen=_varint_len(z), src=offs[:-1] - first, lens=lens, data=data)
             size += np.where(live, plan["vlen"] + lens, 0)
         elif t.kind in ("int", "long"):
             vals = np.asarray(col.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)

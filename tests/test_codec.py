@@ -1,11 +1,15 @@
 """The framed-Avro codec: fixed byte vectors, error kinds and mixed schema versions."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 import avro_oracle
 from enrichkit.avro_schema import parse_record_schema
+from enrichkit.functions import avro_arrow
 from enrichkit.functions.avro import decode_framed, encode_field, encode_framed, frame_header
 
 RAW = (
@@ -157,3 +161,31 @@ def test_fail_mode_stops_at_a_bad_value(spark):
     bad = values_df(spark, [frame_header(258) + RAW_BODY, b"\x01\x02"])
     with pytest.raises(Exception, match="undecodable value: short"):
         decode_framed(bad, "value", {258: schema}, on_error="fail").collect()
+
+
+def peak_of(parts):
+    """Most memory that numpy and Python hold while the parts are made and dropped one by one."""
+    tracemalloc.start()
+    for _ in parts:
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_long_values_are_coded_in_parts():
+    """A batch of long values gives the same rows as short ones do, in the memory of a few parts."""
+    schema = parse_record_schema(RAW)
+    text = "é" * 50_000  # made up for the test
+    records = [dict.fromkeys(schema.names) | {"title": f"t{i}", "country": text if i % 7 else None, "release_year": i} for i in range(700)]
+    kinds = {"string": pa.string(), "int": pa.int32()}
+    batch = pa.array(records, pa.struct([(f.name, kinds[f.type.kind]) for f in schema.fields]))
+    fields = avro_arrow.output_fields({258: schema}, None)
+
+    encoded = pa.concat_arrays(list(avro_arrow.encode_parts(iter([batch, batch.slice(0, 0)]), schema, 258)))
+    assert encoded.equals(avro_arrow.encode_batch(batch, schema, 258))
+    decoded = [row for part in avro_arrow.decode_parts(iter([encoded]), {258: schema}, fields) for row in part.to_pylist()]
+    assert decoded == [record | {"_error": None, "_schema_id": 258} for record in records]
+
+    assert peak_of(avro_arrow.encode_parts(iter([batch]), schema, 258)) < encoded.nbytes / 2
+    assert peak_of(avro_arrow.decode_parts(iter([encoded]), {258: schema}, fields)) < encoded.nbytes / 2
